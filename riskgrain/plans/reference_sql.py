@@ -1,0 +1,89 @@
+"""Reference SQL for the batch jobs, written for DuckDB over the input tables.
+
+Each constant states in plain SQL what one job returns; the tests run it in
+DuckDB over the same Parquet tables (registered as views under their table
+names) and compare the results with the Spark jobs.  Exact rounding is spelled
+with decimal sums and integer division, as the Spark measures do it.
+"""
+
+from __future__ import annotations
+
+
+def _rounded_mean(expr: str, places: int, *, integral: bool, factor: int = 1) -> str:
+    """SQL for a mean rounded half away from zero from its exact value."""
+    unit = 1 if integral else 10**18
+    if integral:
+        s = f"sum(({expr})::HUGEINT)"
+    else:
+        s = f"sum((({expr})::VARCHAR::DECIMAL(38,18) * {unit})::HUGEINT)"
+    n = f"count({expr})"
+    q = f"((abs({s}) * {2 * factor * 10**places} + {n}::HUGEINT * {unit}) // (2 * {n}::HUGEINT * {unit}))"
+    return f"CASE WHEN {n} > 0 THEN sign({s}) * {q}::DOUBLE / {float(10**places)} END"
+
+
+# Silver: loan_records cleaned (NaN as NULL, filters, fills, labels, bucket);
+# an empty grade is NULL, as the grade-partitioned layer reads it back.
+SILVER_SQL = """
+WITH src AS (
+    SELECT loan_id, branch_id, person_age, person_income, person_home_ownership,
+           CASE WHEN NOT isnan(person_emp_length) THEN person_emp_length END AS person_emp_length,
+           loan_intent, loan_grade, loan_amnt,
+           CASE WHEN NOT isnan(loan_int_rate) THEN loan_int_rate END AS loan_int_rate,
+           loan_status,
+           CASE WHEN NOT isnan(loan_percent_income) THEN loan_percent_income END AS loan_percent_income,
+           cb_person_default_on_file, cb_person_cred_hist_length, application_ts, ingested_at,
+           source_file, officer_notes
+    FROM loan_records
+), kept AS (
+    SELECT * REPLACE (coalesce(person_emp_length, 0.0) AS person_emp_length)
+    FROM src
+    WHERE person_age BETWEEN 18 AND 100 AND coalesce(person_emp_length, 0.0) <= 60
+), fill AS (
+    SELECT (sum(loan_int_rate::VARCHAR::DECIMAL(38,18)) / count(loan_int_rate))::DOUBLE AS m FROM kept
+)
+SELECT loan_id, branch_id, person_age, person_income, person_home_ownership, person_emp_length,
+       loan_intent, nullif(loan_grade, '') AS loan_grade, loan_amnt,
+       coalesce(loan_int_rate, (SELECT m FROM fill)) AS loan_int_rate,
+       loan_status, loan_percent_income, cb_person_default_on_file, cb_person_cred_hist_length,
+       application_ts, ingested_at, source_file, officer_notes,
+       CASE WHEN loan_status = 1 THEN 'default' ELSE 'paid' END AS loan_status_label,
+       CASE WHEN loan_percent_income < 0.2 THEN 'low'
+            WHEN loan_percent_income < 0.4 THEN 'medium' ELSE 'high' END AS risk_bucket
+FROM kept
+"""
+
+# Gold: the 13-column risk summary with its position.
+GOLD_SQL = f"""
+WITH silver AS ({SILVER_SQL}), seg AS (
+    SELECT loan_grade, risk_bucket, loan_intent,
+           count(*)::BIGINT AS total_loans,
+           sum(loan_status)::BIGINT AS defaulted_loans,
+           {_rounded_mean("loan_status", 2, integral=True, factor=100)} AS default_rate_pct,
+           {_rounded_mean("loan_amnt", 2, integral=True)} AS avg_loan_amount,
+           sum(loan_amnt)::BIGINT AS total_loan_amount,
+           {_rounded_mean("loan_int_rate", 2, integral=False)} AS avg_interest_rate,
+           {_rounded_mean("person_income", 2, integral=True)} AS avg_person_income,
+           {_rounded_mean("loan_percent_income", 4, integral=False)} AS avg_loan_percent_income
+    FROM silver GROUP BY ALL
+)
+SELECT loan_grade, risk_bucket, loan_intent, total_loans,
+       total_loans - defaulted_loans AS paid_loans, defaulted_loans, default_rate_pct,
+       avg_loan_amount, total_loan_amount, avg_interest_rate, avg_person_income,
+       avg_loan_percent_income, coalesce(default_rate_pct >= 25, false) AS high_default_flag,
+       row_number() OVER (ORDER BY default_rate_pct DESC NULLS LAST, total_loans DESC NULLS LAST,
+                          loan_grade ASC NULLS FIRST, risk_bucket ASC NULLS FIRST,
+                          loan_intent ASC NULLS FIRST)::INTEGER AS position
+FROM seg
+"""
+
+GLOBAL_MEAN_RATE_SQL = """
+WITH kept AS (
+    SELECT CASE WHEN NOT isnan(loan_int_rate) THEN loan_int_rate END AS r
+    FROM loan_records
+    WHERE person_age BETWEEN 18 AND 100
+      AND coalesce(CASE WHEN NOT isnan(person_emp_length) THEN person_emp_length END, 0.0) <= 60
+)
+SELECT (sum(r::VARCHAR::DECIMAL(38,18)) / count(r))::DOUBLE AS mean_rate,
+       count(r)::BIGINT AS rate_count, count(*)::BIGINT AS kept_rows
+FROM kept
+"""
