@@ -93,10 +93,20 @@ def bucket_risk(df: DataFrame, edges=RISK_EDGES) -> DataFrame:
     )
 
 
+def grade_as_stored(df: DataFrame) -> DataFrame:
+    """Make an empty grade NULL.
+
+    Silver is partitioned by grade, and a partition folder cannot tell an empty
+    grade from a missing one: both read back as NULL.  Doing the same here keeps
+    silver planned in memory equal to silver read back from storage.
+    """
+    return df.withColumn("loan_grade", F.nullif(F.col("loan_grade"), F.lit("")))
+
+
 def clean_loans(raw: DataFrame) -> DataFrame:
     """Raw loan records to silver rows (see the module docstring for the steps)."""
     kept = filter_valid(treat_nan_as_null(raw))
-    return bucket_risk(label_status(fill_mean(kept)))
+    return grade_as_stored(bucket_risk(label_status(fill_mean(kept))))
 
 
 def rejection_reason(age: Column, emp_length: Column) -> Column:
