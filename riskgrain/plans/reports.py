@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrain.operators import portfolio, reporting
+from riskgrain.operators import portfolio, reporting, sketches, timeseries
 from riskgrain.operators.summary import ranked_gold
 from riskgrain.plans import layers
+from riskgrain.plans.curation import latest_loans
 from riskgrain.plans.jobs import gold_of, refresh_layers, silver_of
 from riskgrain.schema import GOLD_COLUMNS, SEGMENT_KEYS
 from riskgrain.sources import tables
@@ -130,3 +131,51 @@ def gold_reporting_table(spark: SparkSession, base: str) -> DataFrame:
     table = reporting.reporting_table(layers.read_gold(spark, lake.gold).select(*GOLD_COLUMNS))
     write_layer(table, lake.path("reporting"), by=None)
     return spark.read.parquet(lake.path("reporting"))
+
+
+def monthly_segment_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Originations, defaults and exposure per application month and grade."""
+    return timeseries.monthly_trend(silver_of(spark, base))
+
+
+def rolling_90d_default_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing 90-day default rate per grade by application day."""
+    return timeseries.rolling_default_rate(silver_of(spark, base), 90)
+
+
+def vintage_default_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Cumulative default rate per origination-month cohort by months on book."""
+    return timeseries.vintage_curve(latest_loans(spark, base), tables.status_updates(spark, base))
+
+
+def approx_distinct_loans_by_branch(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and estimated distinct loans per branch from the landed records."""
+    est = sketches.approx_distinct(tables.loan_records(spark, base), "branch_id", "loan_id")
+    return est.select("branch_id", "exact_rows", F.col("est_distinct").alias("est_distinct_loans"))
+
+
+def approx_rate_quantiles_by_grade(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of interest rate per grade over silver."""
+    return sketches.approx_quantiles(silver_of(spark, base), ["loan_grade"], "loan_int_rate",
+                                     [0.5, 0.9], ["p50_rate", "p90_rate"], "rate_count")
+
+
+def approx_income_quantiles_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate income quartiles per gold segment."""
+    return sketches.approx_quantiles(silver_of(spark, base), SEGMENT_KEYS, "person_income",
+                                     [0.25, 0.5, 0.75], ["p25_income", "p50_income", "p75_income"],
+                                     "income_count")
+
+
+def approx_top_branches(spark: SparkSession, base: str) -> DataFrame:
+    """Heavy-hitter branches by landed rows, from mergeable bounded summaries."""
+    top = sketches.heavy_hitters(tables.loan_records(spark, base), "branch_id", top=10)
+    return top.select(F.col("key").alias("branch_id"), F.col("est_count").alias("est_rows"), "rank")
+
+
+SAMPLE_SEED = 20240701
+
+
+def stratified_sample_by_grade(spark: SparkSession, base: str) -> DataFrame:
+    """A reproducible 10% sample of silver drawn within each grade."""
+    return sketches.stratified_sample(silver_of(spark, base), "loan_grade", 0.1, SAMPLE_SEED)
