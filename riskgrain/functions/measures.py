@@ -30,15 +30,27 @@ def rounded_mean(col: str | Column, places: int, *, integral: bool, factor: int
     holds integers (summed as DECIMAL(38,0)) or doubles (DECIMAL(38,18)).
     """
     c = F.col(col) if isinstance(col, str) else col
-    total = _exact_sum(c, integral)
-    n = F.count(c)
-    # floor((2 * |S| * factor * 10^p + n) / (2n)) is |S|/n rounded half up to p places.
+    return rounded_quotient(_exact_sum(c, integral), F.count(c), places, factor)
+
+
+def rounded_quotient(total: Column, n: Column, places: int, factor: int = 1) -> Column:
+    """factor x total / n rounded half away from zero to ``places``; NULL when n is 0.
+
+    ``total`` is an exact (decimal or integer) sum, so the division is exact:
+    floor((2 |S| factor 10^p + n) / 2n) is |S|/n rounded half up to p places.
+    """
     numerator = F.abs(total) * F.lit(2 * factor * 10**places) + n
     quotient = F.call_function("div", numerator, n * F.lit(2))
     signed = F.when(total < 0, -quotient).otherwise(quotient)
     return F.when(n > 0, signed.cast(T.DoubleType()) / F.lit(float(10**places)))
 
 
+def exact_sum(col: str | Column, *, integral: bool) -> Column:
+    """Exact sum of a column as a decimal (scale 0 for integers, 18 for doubles)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return _exact_sum(c, integral)
+
+
 def rounded_rate_pct(status: str | Column = "loan_status", places: int = 2) -> Column:
     """100 x mean of the non-null statuses, rounded half away from zero."""
     return rounded_mean(status, places, integral=True, factor=100)

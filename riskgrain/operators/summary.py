@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskgrain.functions.measures import rounded_mean, rounded_rate_pct
+from riskgrain.functions.measures import exact_sum, rounded_mean, rounded_quotient, rounded_rate_pct
 from riskgrain.schema import GOLD_COLUMNS, HIGH_DEFAULT_PCT, SEGMENT_KEYS
 
 
@@ -90,3 +90,49 @@ def preview(gold: DataFrame, n: int = 20) -> DataFrame:
     """A repeatable preview: the first ``n`` rows by segment key, NULLs first."""
     order = [F.col(k).asc_nulls_first() for k in SEGMENT_KEYS]
     return with_position(gold.select(*GOLD_COLUMNS), order).where(F.col("position") <= n)
+
+
+# Mergeable form of the segment measures: exact sums and counts that add up
+# across batches, from which the rounded gold columns are derived at any time.
+_SUMMED = {
+    "loan_status": True,
+    "loan_amnt": True,
+    "loan_int_rate": False,
+    "person_income": True,
+    "loan_percent_income": False,
+}
+
+
+def segment_sums(silver: DataFrame, keys: Sequence[str] = SEGMENT_KEYS) -> DataFrame:
+    """Per segment: row count plus exact sum and count of every averaged column."""
+    aggs = [F.count(F.lit(1)).alias("total_loans")]
+    for c, integral in _SUMMED.items():
+        aggs += [exact_sum(c, integral=integral).alias(f"{c}__sum"), F.count(c).alias(f"{c}__n")]
+    return silver.groupBy(*keys).agg(*aggs)
+
+
+def merge_sums(sums: DataFrame, keys: Sequence[str] = SEGMENT_KEYS) -> DataFrame:
+    """Add up segment sums from several batches (NULL keys group together)."""
+    value_cols = [c for c in sums.columns if c not in keys]
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in value_cols])
+
+
+def gold_from_sums(sums: DataFrame) -> DataFrame:
+    """The 13 gold columns and position computed from merged segment sums."""
+    def q(c: str, places: int, factor: int = 1) -> Column:
+        return rounded_quotient(F.col(f"{c}__sum"), F.col(f"{c}__n"), places, factor)
+
+    defaulted = F.when(F.col("loan_status__n") > 0, F.col("loan_status__sum").cast(T.LongType()))
+    amount = F.when(F.col("loan_amnt__n") > 0, F.col("loan_amnt__sum").cast(T.LongType()))
+    gold = sums.select(
+        *SEGMENT_KEYS,
+        F.col("total_loans").cast(T.LongType()).alias("total_loans"),
+        defaulted.alias("defaulted_loans"),
+        q("loan_status", 2, 100).alias("default_rate_pct"),
+        q("loan_amnt", 2).alias("avg_loan_amount"),
+        amount.alias("total_loan_amount"),
+        q("loan_int_rate", 2).alias("avg_interest_rate"),
+        q("person_income", 2).alias("avg_person_income"),
+        q("loan_percent_income", 4).alias("avg_loan_percent_income"),
+    )
+    return with_position(flag_high_default(with_paid(gold)).select(*GOLD_COLUMNS), gold_order())
