@@ -1,0 +1,27 @@
+"""Jobs compared with their reference SQL run in DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from riskgrain.plans import jobs
+from riskgrain.plans import reference_sql as R
+from tests.conftest import duck, normalized
+
+CASES = [
+    ("raw_to_silver", jobs.raw_to_silver, R.SILVER_SQL),
+    ("silver_to_gold", jobs.silver_to_gold, R.GOLD_SQL),
+    ("global_mean_rate", jobs.global_mean_rate, R.GLOBAL_MEAN_RATE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data_root, scale, name, job, sql):
+    base = str(data_root / scale)
+    got = job(spark, base)
+    con = duck(base)
+    expected = con.execute(sql).fetchall()
+    columns = [d[0] for d in con.execute(sql).description]
+    assert got.columns == columns
+    assert normalized(got.collect()) == normalized(expected)
