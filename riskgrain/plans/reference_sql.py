@@ -87,3 +87,79 @@ SELECT (sum(r::VARCHAR::DECIMAL(38,18)) / count(r))::DOUBLE AS mean_rate,
        count(r)::BIGINT AS rate_count, count(*)::BIGINT AS kept_rows
 FROM kept
 """
+
+# Portfolio answers rebuilt from gold's counts, ranked by rate then key (NULL last).
+def _default_rate_by_sql(key: str) -> str:
+    return f"""
+WITH gold AS ({GOLD_SQL}), agg AS (
+    SELECT {key}, sum(total_loans)::BIGINT AS total_loans,
+           coalesce(sum(defaulted_loans), 0)::BIGINT AS defaulted_loans,
+           sum(total_loan_amount)::BIGINT AS exposure
+    FROM gold GROUP BY {key}
+)
+SELECT {key}, total_loans, defaulted_loans,
+       defaulted_loans::DOUBLE * 100.0 / total_loans AS default_rate_pct, exposure,
+       row_number() OVER (ORDER BY defaulted_loans::DOUBLE * 100.0 / total_loans DESC NULLS LAST,
+                          {key} ASC NULLS LAST)::INTEGER AS rate_rank
+FROM agg
+"""
+
+
+DEFAULT_BY_GRADE_SQL = _default_rate_by_sql("loan_grade")
+DEFAULT_BY_INTENT_SQL = _default_rate_by_sql("loan_intent")
+
+# The first 30 gold rows by position.
+TOP_SEGMENTS_SQL = f"SELECT * FROM ({GOLD_SQL}) WHERE position <= 30"
+
+# Flagged segments with at least 30 loans, largest exposure first.
+MONITORING_WATCHLIST_SQL = f"""
+SELECT * EXCLUDE (position),
+       row_number() OVER (ORDER BY total_loan_amount DESC NULLS LAST, loan_grade ASC NULLS LAST,
+                          risk_bucket ASC NULLS LAST, loan_intent ASC NULLS LAST)::INTEGER AS position
+FROM ({GOLD_SQL}) WHERE high_default_flag AND total_loans >= 30
+"""
+
+# Silver breakdowns: loans, defaults and unrounded rates per group.
+RATE_BY_SEGMENT_SQL = f"""
+SELECT loan_grade, risk_bucket, count(*)::BIGINT AS loans, count(loan_int_rate)::BIGINT AS rate_count,
+       avg(loan_int_rate) AS avg_rate, min(loan_int_rate) AS min_rate, max(loan_int_rate) AS max_rate
+FROM ({SILVER_SQL}) GROUP BY ALL
+"""
+
+INCOME_VS_RISK_SQL = f"""
+SELECT CASE WHEN person_income IS NULL THEN NULL WHEN person_income < 40000 THEN 1
+            WHEN person_income < 60000 THEN 2 WHEN person_income < 100000 THEN 3 ELSE 4 END::INTEGER AS income_band,
+       count(*)::BIGINT AS loans, sum(loan_status)::BIGINT AS defaulted_loans,
+       100.0 * avg(loan_status) AS default_rate_pct,
+       avg(loan_percent_income) AS avg_loan_percent_income, avg(person_income) AS avg_income
+FROM ({SILVER_SQL}) GROUP BY ALL
+"""
+
+# Per landing date: rows, late (> 7 days) and very late (> 60 days) rows.
+LATE_ARRIVAL_REPORT_SQL = """
+WITH t AS (
+    SELECT (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_date,
+           floor((epoch_us(ingested_at) - epoch_us(application_ts)) / 86400000000.0)::INTEGER AS lag
+    FROM loan_records
+)
+SELECT ingest_date, count(*)::BIGINT AS rows_landed, count(*) FILTER (WHERE lag > 7)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE lag > 60)::BIGINT AS very_late_rows, max(lag)::INTEGER AS max_lag_days,
+       count(*) FILTER (WHERE lag > 7)::DOUBLE / count(*) AS late_share
+FROM t GROUP BY ALL
+"""
+
+# Distinct changes naming a loan that never landed.
+ORPHAN_STATUS_UPDATES_SQL = """
+SELECT DISTINCT u.* FROM loan_status_updates u
+WHERE NOT EXISTS (SELECT 1 FROM loan_records r WHERE r.loan_id = u.loan_id)
+"""
+
+# Rows the cleaning drops, with the first reason that applies.
+QUARANTINE_REJECTED_LOANS_SQL = """
+SELECT *, CASE WHEN person_age IS NULL THEN 'age_missing'
+               WHEN person_age < 18 OR person_age > 100 THEN 'age_out_of_range'
+               ELSE 'emp_length_over_60' END AS reason
+FROM loan_records
+WHERE person_age IS NULL OR person_age < 18 OR person_age > 100
+   OR coalesce(CASE WHEN NOT isnan(person_emp_length) THEN person_emp_length END, 0.0) > 60
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskgrain.plans import jobs
+from riskgrain.plans import curation, jobs, reports
 from riskgrain.plans import reference_sql as R
 from tests.conftest import duck, normalized
 
@@ -12,6 +12,15 @@ CASES = [
     ("raw_to_silver", jobs.raw_to_silver, R.SILVER_SQL),
     ("silver_to_gold", jobs.silver_to_gold, R.GOLD_SQL),
     ("global_mean_rate", jobs.global_mean_rate, R.GLOBAL_MEAN_RATE_SQL),
+    ("default_by_grade", reports.default_by_grade, R.DEFAULT_BY_GRADE_SQL),
+    ("default_by_intent", reports.default_by_intent, R.DEFAULT_BY_INTENT_SQL),
+    ("top_segments", jobs.top_segments, R.TOP_SEGMENTS_SQL),
+    ("monitoring_watchlist", reports.monitoring_watchlist, R.MONITORING_WATCHLIST_SQL),
+    ("rate_by_segment", reports.rate_by_segment, R.RATE_BY_SEGMENT_SQL),
+    ("income_vs_risk", reports.income_vs_risk, R.INCOME_VS_RISK_SQL),
+    ("late_arrival_report", curation.late_arrival_report, R.LATE_ARRIVAL_REPORT_SQL),
+    ("orphan_status_updates", curation.orphan_status_updates, R.ORPHAN_STATUS_UPDATES_SQL),
+    ("quarantine_rejected_loans", curation.quarantine_rejected_loans, R.QUARANTINE_REJECTED_LOANS_SQL),
 ]
 
 
