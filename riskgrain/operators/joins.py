@@ -24,7 +24,7 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
                 *, null_safe: bool = False, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join a large frame to a lookup frame keyed by ``keys``.
 
-    The lookup side is counted first (it is small by contract, so the count is
+    The lookup side is counted first (it is small by design, so the count is
     cheap) and broadcast only when it has at most ``max_rows`` rows; otherwise
     the join shuffles on the keys and adaptive execution splits skewed keys.
     ``null_safe`` matches NULL keys to each other.  The result keeps one copy of

@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, written for DuckDB over the input tables.
+"""What the batch jobs return, stated as DuckDB SQL over the input tables.
 
 Each constant states in plain SQL what one job returns; the tests run it in
 DuckDB over the same Parquet tables (registered as views under their table

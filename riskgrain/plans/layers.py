@@ -1,13 +1,15 @@
 """The layer jobs of a refresh: raw to silver, silver to gold, gold to CSV.
 
 Each job reads its input layer, writes its output layer (replacing it) and
-returns the row counts it observed while writing, so no extra pass over the
-data is spent on counting.
+returns its row counts.  Counts of written Parquet come from the file footers,
+so no extra pass over the data is spent on counting.  (Spark's ``observe``
+would count during the write, but in a long-lived session it leaves state
+that breaks later RDD-based steps such as ML evaluators, so it is not used.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,21 +47,14 @@ EXPORT_COLUMNS = [c for c in GOLD_COLUMNS if c != "loan_grade"] + ["loan_grade"]
 EXPORT_SCHEMA = T.StructType([GOLD_SCHEMA[c] for c in EXPORT_COLUMNS])
 
 
-def _rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0) or 0)
-
-
 def build_silver(raw: DataFrame, silver_path: str) -> dict[str, int]:
     """Clean ``raw`` into silver at ``silver_path``; return raw and cleaned row counts.
 
-    The raw count comes from Parquet metadata where the source is Parquet, the
-    cleaned count is observed on the write itself.
+    Both counts come from Parquet metadata: the raw table's and the written layer's.
     """
     raw_rows = raw.count()
-    obs = Observation("silver_write")
-    silver = clean_loans(raw).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_layer(silver, silver_path, by="loan_grade")
-    return {"raw": raw_rows, "cleaned": _rows(obs)}
+    write_layer(clean_loans(raw), silver_path, by="loan_grade")
+    return {"raw": raw_rows, "cleaned": read_silver(raw.sparkSession, silver_path).count()}
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -69,10 +64,8 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> dict[str, int]:
     """Aggregate stored silver into gold, written by grade and sorted by position within it."""
-    obs = Observation("gold_write")
-    gold = ranked_gold(read_silver(spark, silver_path)).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_layer(gold, gold_path, by="loan_grade", sort_within=["position"])
-    return {"gold": _rows(obs)}
+    write_layer(ranked_gold(read_silver(spark, silver_path)), gold_path, by="loan_grade", sort_within=["position"])
+    return {"gold": read_gold(spark, gold_path).count()}
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -83,11 +76,9 @@ def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
 def export_gold(spark: SparkSession, gold_path: str, export_path: str) -> dict[str, int]:
     """Write stored gold as one headered CSV, grade last, lines in position order."""
     gold = read_gold(spark, gold_path)
-    obs = Observation("export_write")
-    rows = gold.observe(obs, F.count(F.lit(1)).alias("rows"))
-    single = rows.coalesce(1).sortWithinPartitions("position").select(*EXPORT_COLUMNS)
+    single = gold.coalesce(1).sortWithinPartitions("position").select(*EXPORT_COLUMNS)
     export_csv(single, export_path)
-    return {"export": _rows(obs)}
+    return {"export": read_export(spark, export_path, EXPORT_SCHEMA).count()}
 
 
 def read_exported(spark: SparkSession, export_path: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Jobs compared with their reference SQL run in DuckDB over the same tables."""
+"""Jobs compared with the DuckDB statements of their results over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from riskgrain.plans import curation, jobs, reports
-from riskgrain.plans import reference_sql as R
+from riskgrain.plans import duckdb_sql as R
 from tests.conftest import duck, normalized
 
 CASES = [
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, name, job, sql):
+def test_matches_duckdb_sql(spark, data_root, scale, name, job, sql):
     base = str(data_root / scale)
     got = job(spark, base)
     con = duck(base)
