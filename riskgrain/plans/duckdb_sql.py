@@ -163,3 +163,151 @@ FROM loan_records
 WHERE person_age IS NULL OR person_age < 18 OR person_age > 100
    OR coalesce(CASE WHEN NOT isnan(person_emp_length) THEN person_emp_length END, 0.0) > 60
 """
+
+_SILVER_CTE = f"WITH silver AS ({SILVER_SQL})"
+_GOLD_CTE = f"WITH gold AS ({GOLD_SQL})"
+
+
+def _breakdown_sql(keys: str, extra: str = "") -> str:
+    return f"""{_SILVER_CTE}
+SELECT {keys}, count(*)::BIGINT AS loans, sum(loan_status)::BIGINT AS defaulted_loans,
+       100.0 * avg(loan_status) AS default_rate_pct{extra}
+FROM silver GROUP BY ALL
+"""
+
+
+DEFAULT_BY_HOME_OWNERSHIP_SQL = _breakdown_sql(
+    "person_home_ownership", ", sum(loan_amnt)::BIGINT AS exposure, avg(loan_int_rate) AS avg_rate"
+)
+
+CREDIT_HISTORY_RISK_SQL = _breakdown_sql(
+    "cb_person_default_on_file, CASE WHEN cb_person_cred_hist_length IS NULL THEN NULL "
+    "WHEN cb_person_cred_hist_length < 5 THEN 1 WHEN cb_person_cred_hist_length < 10 THEN 2 "
+    "ELSE 3 END::INTEGER AS history_band"
+)
+
+MONTHLY_SEGMENT_TREND_SQL = f"""{_SILVER_CTE}
+SELECT date_trunc('month', application_ts AT TIME ZONE 'UTC')::DATE AS month, loan_grade,
+       count(*)::BIGINT AS loans, sum(loan_status)::BIGINT AS defaulted_loans,
+       100.0 * avg(loan_status) AS default_rate_pct, sum(loan_amnt)::BIGINT AS exposure,
+       avg(loan_int_rate) AS avg_rate
+FROM silver GROUP BY ALL
+"""
+
+DEFAULT_BY_BRANCH_REGION_SQL = f"""{_SILVER_CTE}
+SELECT b.region, b.channel, count(*)::BIGINT AS loans, sum(s.loan_status)::BIGINT AS defaulted_loans,
+       100.0 * avg(s.loan_status) AS default_rate_pct, sum(s.loan_amnt)::BIGINT AS exposure,
+       count(DISTINCT s.branch_id)::BIGINT AS branches_seen
+FROM silver s LEFT JOIN branches b ON s.branch_id = b.branch_id
+GROUP BY ALL
+"""
+
+BRANCH_EXPOSURE_CONCENTRATION_SQL = f"""{_SILVER_CTE}, per AS (
+    SELECT branch_id, count(*)::BIGINT AS loans, sum(loan_amnt)::BIGINT AS exposure,
+           100.0 * avg(loan_status) AS default_rate_pct
+    FROM silver GROUP BY branch_id
+)
+SELECT p.branch_id, b.branch_name, b.region, b.channel, p.loans, p.exposure,
+       p.exposure::DOUBLE / sum(p.exposure) OVER () AS exposure_share, p.default_rate_pct,
+       row_number() OVER (ORDER BY p.exposure DESC NULLS LAST, p.branch_id ASC NULLS LAST)::INTEGER AS exposure_rank
+FROM per p LEFT JOIN branches b ON p.branch_id = b.branch_id
+"""
+
+PORTFOLIO_KPIS_SQL = f"""{_SILVER_CTE}, gold AS ({GOLD_SQL})
+SELECT count(*)::BIGINT AS loans, sum(loan_status)::BIGINT AS defaulted_loans,
+       100.0 * avg(loan_status) AS default_rate_pct, sum(loan_amnt)::BIGINT AS exposure,
+       avg(loan_int_rate) AS avg_rate,
+       (SELECT count(*) FROM gold WHERE high_default_flag)::BIGINT AS flagged_segments,
+       (SELECT coalesce(sum(total_loan_amount), 0) FROM gold WHERE high_default_flag)::BIGINT AS flagged_exposure
+FROM silver
+"""
+
+RISK_SUMMARY_ROLLUP_SQL = f"""{_SILVER_CTE}
+SELECT (3 - grouping(loan_grade) - grouping(risk_bucket) - grouping(loan_intent))::INTEGER AS level,
+       loan_grade, risk_bucket, loan_intent, count(*)::BIGINT AS total_loans,
+       sum(loan_status)::BIGINT AS defaulted_loans, 100.0 * avg(loan_status) AS default_rate_pct,
+       sum(loan_amnt)::BIGINT AS exposure
+FROM silver GROUP BY ROLLUP (loan_grade, risk_bucket, loan_intent)
+"""
+
+DEFAULT_RATE_PIVOT_SQL = f"""{_SILVER_CTE}
+SELECT loan_grade,
+       {_rounded_mean("CASE WHEN loan_intent = 'DEBTCONSOLIDATION' THEN loan_status END", 2, integral=True, factor=100)} AS debtconsolidation,
+       {_rounded_mean("CASE WHEN loan_intent = 'EDUCATION' THEN loan_status END", 2, integral=True, factor=100)} AS education,
+       {_rounded_mean("CASE WHEN loan_intent = 'HOMEIMPROVEMENT' THEN loan_status END", 2, integral=True, factor=100)} AS homeimprovement,
+       {_rounded_mean("CASE WHEN loan_intent = 'MEDICAL' THEN loan_status END", 2, integral=True, factor=100)} AS medical,
+       {_rounded_mean("CASE WHEN loan_intent = 'PERSONAL' THEN loan_status END", 2, integral=True, factor=100)} AS personal,
+       {_rounded_mean("CASE WHEN loan_intent = 'VENTURE' THEN loan_status END", 2, integral=True, factor=100)} AS venture,
+       {_rounded_mean("loan_status", 2, integral=True, factor=100)} AS all_intents
+FROM silver GROUP BY loan_grade
+"""
+
+AMOUNT_PERCENTILES_BY_GRADE_SQL = f"""{_SILVER_CTE}
+SELECT loan_grade, count(loan_amnt)::BIGINT AS amount_count, min(loan_amnt)::INTEGER AS min_amount,
+       quantile_disc(loan_amnt, 0.25)::INTEGER AS p25, quantile_disc(loan_amnt, 0.5)::INTEGER AS p50,
+       quantile_disc(loan_amnt, 0.75)::INTEGER AS p75, quantile_disc(loan_amnt, 0.9)::INTEGER AS p90,
+       max(loan_amnt)::INTEGER AS max_amount
+FROM silver GROUP BY loan_grade
+"""
+
+EXPOSURE_CONCENTRATION_SQL = f"""{_GOLD_CTE}, ranked AS (
+    SELECT loan_grade, risk_bucket, loan_intent, total_loan_amount AS exposure,
+           total_loan_amount::DOUBLE / sum(total_loan_amount) OVER () AS exposure_share,
+           row_number() OVER (ORDER BY total_loan_amount DESC NULLS LAST, loan_grade ASC NULLS LAST,
+                              risk_bucket ASC NULLS LAST, loan_intent ASC NULLS LAST)::INTEGER AS exposure_rank
+    FROM gold
+)
+SELECT *, sum(exposure_share) OVER (ORDER BY exposure_rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          AS cumulative_share
+FROM ranked
+"""
+
+PREVIEW_GOLD_SQL = f"""{_GOLD_CTE}, keyed AS (
+    SELECT * EXCLUDE (position),
+           row_number() OVER (ORDER BY loan_grade ASC NULLS FIRST, risk_bucket ASC NULLS FIRST,
+                              loan_intent ASC NULLS FIRST)::INTEGER AS preview_position
+    FROM gold
+)
+SELECT * EXCLUDE (preview_position), preview_position AS position FROM keyed WHERE preview_position <= 20
+"""
+
+GRADE_SORT_KEY_SQL = f"""{_GOLD_CTE}
+SELECT loan_grade, risk_bucket, loan_intent,
+       CASE loan_grade WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3 WHEN 'D' THEN 4 WHEN 'E' THEN 5
+                       WHEN 'F' THEN 6 WHEN 'G' THEN 7 END::INTEGER AS grade_sort
+FROM gold
+"""
+
+RISK_SORT_KEY_SQL = f"""{_GOLD_CTE}
+SELECT loan_grade, risk_bucket, loan_intent,
+       CASE risk_bucket WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 END::INTEGER AS risk_sort
+FROM gold
+"""
+
+REPORT_LABELS_SQL = f"""{_GOLD_CTE}
+SELECT loan_grade, risk_bucket, loan_intent,
+       CASE loan_intent WHEN 'DEBTCONSOLIDATION' THEN 'Debt Consolidation' WHEN 'EDUCATION' THEN 'Education'
+            WHEN 'HOMEIMPROVEMENT' THEN 'Home Improvement' WHEN 'MEDICAL' THEN 'Medical'
+            WHEN 'PERSONAL' THEN 'Personal' WHEN 'VENTURE' THEN 'Venture' ELSE loan_intent END AS intent_label,
+       CASE risk_bucket WHEN 'low' THEN 'Low' WHEN 'medium' THEN 'Medium' WHEN 'high' THEN 'High'
+            ELSE risk_bucket END AS risk_label,
+       CASE WHEN loan_grade IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') THEN 'Grade ' || loan_grade
+            ELSE loan_grade END AS grade_label
+FROM gold
+"""
+
+SILVER_PARTITION_COUNTS_SQL = f"""{_SILVER_CTE}
+SELECT loan_grade, count(*)::BIGINT AS row_count, sum(loan_amnt)::BIGINT AS exposure,
+       count(*)::DOUBLE / sum(count(*)) OVER () AS row_share
+FROM silver GROUP BY loan_grade
+"""
+
+LAND_RAW_LOANS_SQL = "SELECT file_name, line_no, line FROM loan_feed_lines"
+
+STREAM_DROP_DUPLICATE_UPDATES_SQL = "SELECT DISTINCT * FROM loan_status_updates"
+
+STREAM_BRANCH_DAILY_INTAKE_SQL = """
+SELECT branch_id, (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_date, count(*)::BIGINT AS loans,
+       sum(loan_amnt)::BIGINT AS exposure, count(*) FILTER (WHERE loan_status = 1)::BIGINT AS defaulted
+FROM loan_records GROUP BY ALL
+"""

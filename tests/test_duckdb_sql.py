@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskgrain.plans import curation, jobs, reports
+from riskgrain.plans import curation, ingest, jobs, reports
 from riskgrain.plans import duckdb_sql as R
 from tests.conftest import duck, normalized
 
@@ -21,6 +21,22 @@ CASES = [
     ("late_arrival_report", curation.late_arrival_report, R.LATE_ARRIVAL_REPORT_SQL),
     ("orphan_status_updates", curation.orphan_status_updates, R.ORPHAN_STATUS_UPDATES_SQL),
     ("quarantine_rejected_loans", curation.quarantine_rejected_loans, R.QUARANTINE_REJECTED_LOANS_SQL),
+    ("default_by_home_ownership", reports.default_by_home_ownership, R.DEFAULT_BY_HOME_OWNERSHIP_SQL),
+    ("credit_history_risk", reports.credit_history_risk, R.CREDIT_HISTORY_RISK_SQL),
+    ("monthly_segment_trend", reports.monthly_segment_trend, R.MONTHLY_SEGMENT_TREND_SQL),
+    ("default_by_branch_region", reports.default_by_branch_region, R.DEFAULT_BY_BRANCH_REGION_SQL),
+    ("branch_exposure_concentration", reports.branch_exposure_concentration, R.BRANCH_EXPOSURE_CONCENTRATION_SQL),
+    ("portfolio_kpis", reports.portfolio_kpis, R.PORTFOLIO_KPIS_SQL),
+    ("risk_summary_rollup", reports.risk_summary_rollup, R.RISK_SUMMARY_ROLLUP_SQL),
+    ("default_rate_pivot", reports.default_rate_pivot, R.DEFAULT_RATE_PIVOT_SQL),
+    ("amount_percentiles_by_grade", reports.amount_percentiles_by_grade, R.AMOUNT_PERCENTILES_BY_GRADE_SQL),
+    ("exposure_concentration", reports.exposure_concentration, R.EXPOSURE_CONCENTRATION_SQL),
+    ("preview_gold", jobs.preview_gold, R.PREVIEW_GOLD_SQL),
+    ("grade_sort_key", reports.grade_sort_key, R.GRADE_SORT_KEY_SQL),
+    ("risk_sort_key", reports.risk_sort_key, R.RISK_SORT_KEY_SQL),
+    ("report_labels", reports.report_labels, R.REPORT_LABELS_SQL),
+    ("silver_partition_counts", curation.silver_partition_counts, R.SILVER_PARTITION_COUNTS_SQL),
+    ("land_raw_loans", ingest.land_raw_loans, R.LAND_RAW_LOANS_SQL),
 ]
 
 
