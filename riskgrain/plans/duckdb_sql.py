@@ -311,3 +311,145 @@ SELECT branch_id, (ingested_at AT TIME ZONE 'UTC')::DATE AS ingest_date, count(*
        sum(loan_amnt)::BIGINT AS exposure, count(*) FILTER (WHERE loan_status = 1)::BIGINT AS defaulted
 FROM loan_records GROUP BY ALL
 """
+
+_LOAN_COLS = (
+    "loan_id, branch_id, person_age, person_income, person_home_ownership, person_emp_length, loan_intent, "
+    "loan_grade, loan_amnt, loan_int_rate, loan_status, loan_percent_income, cb_person_default_on_file, "
+    "cb_person_cred_hist_length, application_ts, ingested_at, source_file, officer_notes"
+)
+
+# Latest landed version per loan, with distinct versions and input copies.
+DEDUPE_LOAN_RECORDS_SQL = f"""
+WITH per AS (
+    SELECT loan_id, arg_max(r, (r.ingested_at, r.source_file)) AS latest,
+           count(DISTINCT r)::BIGINT AS versions, count(*)::BIGINT AS copies
+    FROM (SELECT loan_id, struct_pack({_LOAN_COLS}) AS r FROM loan_records) GROUP BY loan_id
+)
+SELECT latest.*, versions, copies FROM per
+"""
+
+LATEST_LOANS_SQL = f"SELECT {_LOAN_COLS} FROM ({DEDUPE_LOAN_RECORDS_SQL})"
+
+NORMALIZE_LOAN_CATEGORIES_SQL = """
+WITH t AS (
+    SELECT *, upper(regexp_replace(loan_grade, '[\\s_]', '', 'g')) AS g,
+              upper(regexp_replace(loan_intent, '[\\s_]', '', 'g')) AS i,
+              upper(regexp_replace(person_home_ownership, '[\\s_]', '', 'g')) AS h
+    FROM loan_records
+)
+SELECT loan_id, branch_id, person_age, person_income,
+       CASE WHEN h IN ('RENT', 'MORTGAGE', 'OWN', 'OTHER') THEN h END AS person_home_ownership,
+       person_emp_length,
+       CASE WHEN i IN ('DEBTCONSOLIDATION', 'EDUCATION', 'HOMEIMPROVEMENT', 'MEDICAL', 'PERSONAL', 'VENTURE')
+            THEN i END AS loan_intent,
+       CASE WHEN g IN ('A', 'B', 'C', 'D', 'E', 'F', 'G') THEN g END AS loan_grade,
+       loan_amnt, loan_int_rate, loan_status, loan_percent_income, cb_person_default_on_file,
+       cb_person_cred_hist_length, application_ts, ingested_at, source_file, officer_notes
+FROM t
+"""
+
+RECONCILE_GOLD_WITH_SILVER_SQL = f"""{_SILVER_CTE}, gold AS ({GOLD_SQL}),
+s AS (SELECT loan_grade, count(*)::BIGINT AS silver_rows, sum(loan_amnt)::BIGINT AS silver_amount,
+             sum(loan_status)::BIGINT AS silver_defaults FROM silver GROUP BY loan_grade),
+g AS (SELECT loan_grade, sum(total_loans)::BIGINT AS gold_total_loans, sum(total_loan_amount)::BIGINT AS gold_amount,
+             sum(defaulted_loans)::BIGINT AS gold_defaults FROM gold GROUP BY loan_grade)
+SELECT s.loan_grade, silver_rows, gold_total_loans, silver_amount, gold_amount, silver_defaults, gold_defaults,
+       (silver_rows IS NOT DISTINCT FROM gold_total_loans AND silver_amount IS NOT DISTINCT FROM gold_amount
+        AND silver_defaults IS NOT DISTINCT FROM gold_defaults) AS matches
+FROM s LEFT JOIN g ON s.loan_grade IS NOT DISTINCT FROM g.loan_grade
+"""
+
+
+def _gold_over(source: str) -> str:
+    """The gold statement with loan_records replaced by another row source."""
+    return GOLD_SQL.replace("FROM loan_records", f"FROM ({source})")
+
+
+LATEST_VERSION_RISK_SUMMARY_SQL = _gold_over(LATEST_LOANS_SQL)
+
+GOLD_SNAPSHOT_DIFF_SQL = f"""
+WITH b AS ({_gold_over("SELECT * FROM loan_records WHERE ingested_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")}),
+a AS ({GOLD_SQL})
+SELECT coalesce(a.loan_grade, b.loan_grade) AS loan_grade, coalesce(a.risk_bucket, b.risk_bucket) AS risk_bucket,
+       coalesce(a.loan_intent, b.loan_intent) AS loan_intent,
+       b.total_loans AS loans_before, a.total_loans AS loans_after,
+       b.default_rate_pct AS rate_before, a.default_rate_pct AS rate_after,
+       b.total_loan_amount AS exposure_before, a.total_loan_amount AS exposure_after,
+       a.default_rate_pct - b.default_rate_pct AS rate_change,
+       coalesce(b.high_default_flag, false) <> coalesce(a.high_default_flag, false) AS flag_changed
+FROM b FULL OUTER JOIN a
+  ON a.loan_grade IS NOT DISTINCT FROM b.loan_grade AND a.risk_bucket IS NOT DISTINCT FROM b.risk_bucket
+ AND a.loan_intent IS NOT DISTINCT FROM b.loan_intent
+"""
+
+# Servicing changes applied to the latest loan versions.
+CURRENT_LOANS_SQL = f"""
+WITH base AS ({LATEST_LOANS_SQL}),
+ch AS (
+    SELECT DISTINCT update_id, loan_id, event_ts, change_type, new_status, new_int_rate,
+           upper(trim(change_type, ' ' || chr(9) || chr(10) || chr(13))) AS kind
+    FROM loan_status_updates
+),
+ok AS (SELECT * FROM ch WHERE kind IN ('STATUS', 'RATE', 'WITHDRAW', 'CORRECTION')),
+per AS (
+    SELECT loan_id, bool_or(kind = 'WITHDRAW') AS withdrawn,
+           arg_max(new_status, (event_ts, update_id)) FILTER (WHERE kind IN ('STATUS', 'CORRECTION')
+                                                             AND new_status IS NOT NULL) AS st,
+           arg_max(new_int_rate, (event_ts, update_id)) FILTER (WHERE kind IN ('RATE', 'CORRECTION')
+                                                               AND new_int_rate IS NOT NULL) AS rt,
+           max(event_ts) AS last_event_ts, count(*)::BIGINT AS applied_updates
+    FROM ok GROUP BY loan_id
+)
+SELECT base.* REPLACE (coalesce(per.st, base.loan_status)::INTEGER AS loan_status,
+                       coalesce(per.rt, base.loan_int_rate) AS loan_int_rate),
+       per.last_event_ts, coalesce(per.applied_updates, 0)::BIGINT AS applied_updates
+FROM base LEFT JOIN per USING (loan_id)
+WHERE NOT coalesce(per.withdrawn, false)
+"""
+
+CURRENT_RISK_SUMMARY_SQL = _gold_over(
+    f"SELECT * EXCLUDE (last_event_ts, applied_updates) FROM ({CURRENT_LOANS_SQL})"
+)
+
+ROLLING_90D_DEFAULT_RATE_SQL = f"""{_SILVER_CTE}, daily AS (
+    SELECT loan_grade, (application_ts AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS day_loans,
+           count(loan_status)::BIGINT AS n, sum(loan_status)::BIGINT AS s
+    FROM silver GROUP BY ALL
+)
+SELECT loan_grade, day, day_loans,
+       sum(day_loans) OVER w::BIGINT AS window_loans, sum(n) OVER w::BIGINT AS window_status_count,
+       coalesce(sum(s) OVER w, 0)::BIGINT AS window_defaults,
+       CASE WHEN sum(n) OVER w > 0 THEN coalesce(sum(s) OVER w, 0)::DOUBLE * 100.0 / sum(n) OVER w END
+           AS rolling_default_rate_pct
+FROM daily
+WINDOW w AS (PARTITION BY loan_grade ORDER BY day RANGE BETWEEN INTERVAL 89 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+VINTAGE_DEFAULT_CURVE_SQL = f"""
+WITH loans AS ({LATEST_LOANS_SQL}),
+ev AS (
+    SELECT loan_id, min(event_ts) AS default_ts FROM (SELECT DISTINCT * FROM loan_status_updates)
+    WHERE upper(trim(change_type)) IN ('STATUS', 'CORRECTION') AND new_status = 1 GROUP BY loan_id
+),
+l AS (
+    SELECT date_trunc('month', application_ts AT TIME ZONE 'UTC')::DATE AS cohort_month,
+           (year(default_ts AT TIME ZONE 'UTC') * 12 + month(default_ts AT TIME ZONE 'UTC'))
+         - (year(application_ts AT TIME ZONE 'UTC') * 12 + month(application_ts AT TIME ZONE 'UTC')) AS mtd
+    FROM loans LEFT JOIN ev USING (loan_id)
+),
+m AS (SELECT range::INTEGER AS months_on_book FROM range(0, 25))
+SELECT cohort_month, months_on_book, count(*)::BIGINT AS cohort_loans,
+       count(*) FILTER (WHERE mtd <= months_on_book)::BIGINT AS cumulative_defaults,
+       count(*) FILTER (WHERE mtd <= months_on_book)::DOUBLE / count(*) AS cumulative_default_rate
+FROM l CROSS JOIN m GROUP BY ALL
+"""
+
+RATE_OUTLIERS_WITHIN_GRADE_SQL = f"""{_SILVER_CTE}, st AS (
+    SELECT loan_grade, avg(loan_int_rate) AS grade_mean, stddev_pop(loan_int_rate) AS grade_std
+    FROM silver WHERE loan_int_rate IS NOT NULL GROUP BY loan_grade
+)
+SELECT s.loan_id, s.loan_grade, s.loan_int_rate, st.grade_mean, st.grade_std,
+       (s.loan_int_rate - st.grade_mean) / st.grade_std AS z
+FROM silver s JOIN st ON s.loan_grade IS NOT DISTINCT FROM st.loan_grade
+WHERE s.loan_int_rate IS NOT NULL AND st.grade_std > 0 AND abs(s.loan_int_rate - st.grade_mean) > 3 * st.grade_std
+"""

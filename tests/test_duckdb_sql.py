@@ -37,6 +37,16 @@ CASES = [
     ("report_labels", reports.report_labels, R.REPORT_LABELS_SQL),
     ("silver_partition_counts", curation.silver_partition_counts, R.SILVER_PARTITION_COUNTS_SQL),
     ("land_raw_loans", ingest.land_raw_loans, R.LAND_RAW_LOANS_SQL),
+    ("dedupe_loan_records", curation.dedupe_loan_records, R.DEDUPE_LOAN_RECORDS_SQL),
+    ("normalize_loan_categories", curation.normalize_loan_categories, R.NORMALIZE_LOAN_CATEGORIES_SQL),
+    ("reconcile_gold_with_silver", curation.reconcile_gold_with_silver, R.RECONCILE_GOLD_WITH_SILVER_SQL),
+    ("latest_version_risk_summary", curation.latest_version_risk_summary, R.LATEST_VERSION_RISK_SUMMARY_SQL),
+    ("gold_snapshot_diff", curation.gold_snapshot_diff, R.GOLD_SNAPSHOT_DIFF_SQL),
+    ("apply_status_updates", curation.apply_status_updates, R.CURRENT_LOANS_SQL),
+    ("current_risk_summary", curation.current_risk_summary, R.CURRENT_RISK_SUMMARY_SQL),
+    ("rolling_90d_default_rate", reports.rolling_90d_default_rate, R.ROLLING_90D_DEFAULT_RATE_SQL),
+    ("vintage_default_curve", reports.vintage_default_curve, R.VINTAGE_DEFAULT_CURVE_SQL),
+    ("rate_outliers_within_grade", reports.rate_outliers_within_grade, R.RATE_OUTLIERS_WITHIN_GRADE_SQL),
 ]
 
 
