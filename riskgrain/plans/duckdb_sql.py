@@ -453,3 +453,174 @@ SELECT s.loan_id, s.loan_grade, s.loan_int_rate, st.grade_mean, st.grade_std,
 FROM silver s JOIN st ON s.loan_grade IS NOT DISTINCT FROM st.loan_grade
 WHERE s.loan_int_rate IS NOT NULL AND st.grade_std > 0 AND abs(s.loan_int_rate - st.grade_mean) > 3 * st.grade_std
 """
+
+_PROFILED = [
+    ("loan_id", False, None), ("branch_id", False, None),
+    ("person_age", False, "person_age < 18 OR person_age > 100"),
+    ("person_income", False, "person_income < 0"),
+    ("person_home_ownership", False, "person_home_ownership NOT IN ('RENT', 'MORTGAGE', 'OWN', 'OTHER')"),
+    ("person_emp_length", True, "person_emp_length < 0 OR person_emp_length > 60"),
+    ("loan_intent", False, "loan_intent NOT IN ('DEBTCONSOLIDATION', 'EDUCATION', 'HOMEIMPROVEMENT', "
+                           "'MEDICAL', 'PERSONAL', 'VENTURE')"),
+    ("loan_grade", False, "loan_grade NOT IN ('A', 'B', 'C', 'D', 'E', 'F', 'G')"),
+    ("loan_amnt", False, "loan_amnt < 0"),
+    ("loan_int_rate", True, "loan_int_rate < 0"),
+    ("loan_status", False, "loan_status NOT IN (0, 1)"),
+    ("loan_percent_income", True, "loan_percent_income < 0"),
+    ("cb_person_default_on_file", False, "cb_person_default_on_file NOT IN ('Y', 'N')"),
+    ("cb_person_cred_hist_length", False, "cb_person_cred_hist_length < 0"),
+    ("application_ts", False, None), ("ingested_at", False, None), ("source_file", False, None),
+    ("officer_notes", False, None),
+]
+
+
+def _profile_row(name: str, is_double: bool, rule: str | None) -> str:
+    nan = f"count(*) FILTER (WHERE isnan({name}))" if is_double else "0"
+    not_nan = f" AND NOT isnan({name})" if is_double else ""
+    invalid = f"count(*) FILTER (WHERE {name} IS NOT NULL{not_nan} AND ({rule}))" if rule else "0"
+    return (f"SELECT '{name}' AS column_name, count(*)::BIGINT AS total_rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL)::BIGINT AS null_count, ({nan})::BIGINT AS nan_count, "
+            f"({invalid})::BIGINT AS invalid_count, count(DISTINCT {name})::BIGINT AS distinct_count "
+            f"FROM loan_records")
+
+
+RAW_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(_profile_row(*p) for p in _PROFILED)
+
+_COMPARED = sorted(c for c, _, _ in _PROFILED if c not in ("loan_id", "ingested_at", "source_file"))
+
+DUPLICATE_LOAN_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM loan_records),
+per AS (
+    SELECT loan_id, count(*)::BIGINT AS distinct_rows, count(DISTINCT source_file)::BIGINT AS files,
+           min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+           [{", ".join(
+               f"CASE WHEN count(DISTINCT {c}) + (count({c}) > 0 AND count({c}) < count(*))::INTEGER > 1 "
+               f"THEN '{c}' END" for c in _COMPARED)}] AS flags
+    FROM d GROUP BY loan_id
+),
+n AS (SELECT loan_id, count(*)::BIGINT AS copies FROM loan_records GROUP BY loan_id HAVING count(*) > 1)
+SELECT n.loan_id, n.copies, distinct_rows, files, first_ingested_at, last_ingested_at,
+       list_filter(flags, lambda x: x IS NOT NULL) AS changed_columns
+FROM n JOIN per USING (loan_id)
+"""
+
+LAYER_COUNTS_SQL = f"""{_SILVER_CTE}, gold AS ({GOLD_SQL})
+SELECT * FROM (VALUES
+    ('raw', (SELECT count(*) FROM loan_records)::BIGINT),
+    ('cleaned', (SELECT count(*) FROM silver)::BIGINT),
+    ('silver', (SELECT count(*) FROM silver)::BIGINT),
+    ('gold', (SELECT count(*) FROM gold)::BIGINT),
+    ('export', (SELECT count(*) FROM gold)::BIGINT)) AS t(stage, row_count)
+"""
+
+EXPORT_GOLD_CSV_SQL = f"""{_GOLD_CTE}
+SELECT risk_bucket, loan_intent, total_loans, paid_loans, defaulted_loans, default_rate_pct, avg_loan_amount,
+       total_loan_amount, avg_interest_rate, avg_person_income, avg_loan_percent_income, high_default_flag,
+       loan_grade, position
+FROM gold
+"""
+
+
+def _band_sql(col: str, edges: tuple) -> str:
+    a, b, c = edges
+    return (f"CASE WHEN {col} IS NULL THEN NULL WHEN {col} < {a} THEN 1 WHEN {col} < {b} THEN 2 "
+            f"WHEN {col} < {c} THEN 3 ELSE 4 END::INTEGER")
+
+
+GOLD_REPORTING_TABLE_SQL = f"""{_GOLD_CTE}, labels AS ({REPORT_LABELS_SQL.replace(_GOLD_CTE, "")})
+SELECT g.* EXCLUDE (position),
+       CASE g.loan_grade WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3 WHEN 'D' THEN 4 WHEN 'E' THEN 5
+                         WHEN 'F' THEN 6 WHEN 'G' THEN 7 END::INTEGER AS grade_sort,
+       CASE g.risk_bucket WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 END::INTEGER AS risk_sort,
+       {_band_sql("g.avg_interest_rate", (10, 15, 20))} AS rate_band,
+       {_band_sql("g.total_loans", (30, 100, 500))} AS count_band,
+       {_band_sql("g.avg_loan_amount", (10000, 15000, 20000))} AS amount_band,
+       l.intent_label, l.risk_label, l.grade_label,
+       g.default_rate_pct / 100.0 AS default_rate_share
+FROM gold g JOIN labels l
+  ON g.loan_grade IS NOT DISTINCT FROM l.loan_grade AND g.risk_bucket IS NOT DISTINCT FROM l.risk_bucket
+ AND g.loan_intent IS NOT DISTINCT FROM l.loan_intent
+"""
+
+_IV_BINS = {
+    "loan_grade": "loan_grade", "loan_intent": "loan_intent", "person_home_ownership": "person_home_ownership",
+    "cb_person_default_on_file": "cb_person_default_on_file", "risk_bucket": "risk_bucket",
+    "income_band": "(CASE WHEN person_income IS NULL THEN NULL WHEN person_income < 40000 THEN 1 "
+                   "WHEN person_income < 60000 THEN 2 WHEN person_income < 100000 THEN 3 ELSE 4 END)::VARCHAR",
+    "history_band": "(CASE WHEN cb_person_cred_hist_length IS NULL THEN NULL WHEN cb_person_cred_hist_length < 5 "
+                    "THEN 1 WHEN cb_person_cred_hist_length < 10 THEN 2 ELSE 3 END)::VARCHAR",
+}
+
+INFORMATION_VALUE_BY_FEATURE_SQL = f"""{_SILVER_CTE}, rows AS (SELECT * FROM silver WHERE loan_status IN (0, 1)),
+pairs AS ({" UNION ALL ".join(f"SELECT '{f}' AS feature, {b} AS bin, loan_status FROM rows" for f, b in _IV_BINS.items())}),
+c AS (SELECT feature, bin, count(*) FILTER (WHERE loan_status = 0)::BIGINT AS goods,
+             count(*) FILTER (WHERE loan_status = 1)::BIGINT AS bads FROM pairs GROUP BY ALL),
+d AS (SELECT *, goods / sum(goods) OVER (PARTITION BY feature) AS dist_good,
+                bads / sum(bads) OVER (PARTITION BY feature) AS dist_bad FROM c),
+w AS (SELECT *, CASE WHEN dist_good > 0 AND dist_bad > 0 THEN ln(dist_good / dist_bad) END AS woe FROM d)
+SELECT feature, bin, goods, bads, dist_good, dist_bad, woe, (dist_good - dist_bad) * woe AS iv_part,
+       coalesce(sum((dist_good - dist_bad) * woe) OVER (PARTITION BY feature), 0.0) AS feature_iv
+FROM w
+"""
+
+RATE_IMPUTATION_QUALITY_SQL = f"""
+WITH kept AS (
+    SELECT nullif(loan_grade, '') AS loan_grade,
+           CASE WHEN NOT isnan(loan_int_rate) THEN loan_int_rate END AS r
+    FROM loan_records
+    WHERE person_age BETWEEN 18 AND 100
+      AND coalesce(CASE WHEN NOT isnan(person_emp_length) THEN person_emp_length END, 0.0) <= 60
+), known AS (SELECT * FROM kept WHERE r IS NOT NULL),
+m AS (SELECT (sum(r::VARCHAR::DECIMAL(38,18)) / count(r))::DOUBLE AS m, avg(r) AS overall FROM known),
+g AS (SELECT loan_grade, avg(r) AS gm FROM known GROUP BY loan_grade)
+SELECT k.loan_grade, count(*)::BIGINT AS rows, any_value(g.gm) AS mean_rate_grade,
+       avg(abs(k.r - (SELECT m FROM m))) AS mae_global, avg(abs(k.r - g.gm)) AS mae_grade
+FROM known k JOIN g ON k.loan_grade IS NOT DISTINCT FROM g.loan_grade GROUP BY k.loan_grade
+UNION ALL
+SELECT 'ALL', count(*)::BIGINT, avg(r), avg(abs(r - (SELECT m FROM m))), avg(abs(r - (SELECT overall FROM m)))
+FROM known
+"""
+
+# Streaming results stated over the whole table in arrival (ingested_at) order.
+STREAM_SILVER_SQL = SILVER_SQL.replace(
+    "coalesce(loan_int_rate, (SELECT m FROM fill)) AS loan_int_rate",
+    "coalesce(loan_int_rate, (sum(loan_int_rate::VARCHAR::DECIMAL(38,18)) OVER arrivals"
+    " / count(loan_int_rate) OVER arrivals)::DOUBLE) AS loan_int_rate",
+).replace(
+    "FROM kept\n",
+    "FROM kept\nWINDOW arrivals AS (ORDER BY ingested_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)\n",
+)
+
+STREAM_RISK_SUMMARY_SQL = GOLD_SQL.replace(f"WITH silver AS ({SILVER_SQL})", f"WITH silver AS ({STREAM_SILVER_SQL})")
+
+_WATERMARKED = """
+WITH per AS (SELECT ingested_at, max(application_ts) AS m FROM loan_records GROUP BY ingested_at),
+marks AS (SELECT ingested_at, max(m) OVER (ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - INTERVAL 30 DAYS AS watermark_ts FROM per),
+tagged AS (SELECT r.*, marks.watermark_ts FROM loan_records r JOIN marks USING (ingested_at))
+"""
+
+STREAM_DAILY_INTAKE_WATERMARK_SQL = _WATERMARKED + """
+SELECT (application_ts AT TIME ZONE 'UTC')::DATE AS application_date, count(*)::BIGINT AS applications,
+       count(*) FILTER (WHERE loan_status = 1)::BIGINT AS defaulted, sum(loan_amnt)::BIGINT AS requested,
+       count(loan_status)::BIGINT AS status_count
+FROM tagged WHERE watermark_ts IS NULL OR application_ts >= watermark_ts GROUP BY ALL
+"""
+
+STREAM_LATE_LOAN_QUARANTINE_SQL = _WATERMARKED + f"""
+SELECT {_LOAN_COLS}, watermark_ts FROM tagged WHERE application_ts < watermark_ts
+"""
+
+STREAM_DEFAULT_ALERTS_SQL = f"""
+WITH silver AS ({STREAM_SILVER_SQL}),
+per AS (SELECT loan_grade, risk_bucket, loan_intent, ingested_at, count(*) AS l, sum(loan_status) AS s,
+               count(loan_status) AS n FROM silver GROUP BY ALL),
+cum AS (SELECT *, sum(l) OVER w AS cl, coalesce(sum(s) OVER w, 0) AS cs, sum(n) OVER w AS cn FROM per
+        WINDOW w AS (PARTITION BY loan_grade, risk_bucket, loan_intent ORDER BY ingested_at
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+q AS (SELECT *, cs::DOUBLE * 100.0 / cn AS rate FROM cum WHERE cn > 0 AND cl >= 30 AND cs::DOUBLE * 100.0 / cn >= 25)
+SELECT loan_grade, risk_bucket, loan_intent, arg_min(ingested_at, ingested_at) AS alert_at,
+       arg_min(cl, ingested_at)::BIGINT AS loans_at_alert, arg_min(cs, ingested_at)::BIGINT AS defaults_at_alert,
+       arg_min(rate, ingested_at) AS rate_at_alert
+FROM q GROUP BY ALL
+"""

@@ -108,16 +108,26 @@ def export_csv(df: DataFrame, path: str, order=None) -> None:
     """Replace ``path`` with a single headered CSV part file.
 
     Only for report-sized frames (gold): all rows go through one task.  NULLs
-    are written as empty fields.  ``order`` fixes the order of the data lines.
+    are written as empty fields and values keep their leading and trailing
+    spaces (Spark's CSV writer trims them unless told not to).  ``order`` fixes
+    the order of the data lines.
     """
     single = df.coalesce(1)
     if order:
         single = single.sortWithinPartitions(*order)
-    single.write.mode("overwrite").option("header", True).csv(path)
+    (
+        single.write.mode("overwrite").option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    return (
+        spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def land_table(spark: SparkSession, src: str, dst: str) -> DataFrame:
