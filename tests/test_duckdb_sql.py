@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskgrain.plans import curation, ingest, jobs, reports
+from riskgrain.plans import curation, ingest, jobs, models, reports
 from riskgrain.plans import duckdb_sql as R
 from tests.conftest import duck, normalized
 
@@ -47,6 +47,13 @@ CASES = [
     ("rolling_90d_default_rate", reports.rolling_90d_default_rate, R.ROLLING_90D_DEFAULT_RATE_SQL),
     ("vintage_default_curve", reports.vintage_default_curve, R.VINTAGE_DEFAULT_CURVE_SQL),
     ("rate_outliers_within_grade", reports.rate_outliers_within_grade, R.RATE_OUTLIERS_WITHIN_GRADE_SQL),
+    ("raw_quality_profile", curation.raw_quality_profile, R.RAW_QUALITY_PROFILE_SQL),
+    ("duplicate_loan_report", curation.duplicate_loan_report, R.DUPLICATE_LOAN_REPORT_SQL),
+    ("layer_counts", jobs.layer_counts, R.LAYER_COUNTS_SQL),
+    ("export_gold_csv", jobs.export_gold_csv, R.EXPORT_GOLD_CSV_SQL),
+    ("gold_reporting_table", reports.gold_reporting_table, R.GOLD_REPORTING_TABLE_SQL),
+    ("information_value_by_feature", models.information_value_by_feature, R.INFORMATION_VALUE_BY_FEATURE_SQL),
+    ("rate_imputation_quality", models.rate_imputation_quality, R.RATE_IMPUTATION_QUALITY_SQL),
 ]
 
 
