@@ -122,6 +122,15 @@ def export_csv(df: DataFrame, path: str, order=None) -> None:
     )
 
 
+def scan_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
+    """Read headered CSV; with ``infer`` Spark samples the file to pick column types.
+
+    Inference costs an extra pass and one bad cell turns a column into strings;
+    for landed loan data prefer ``infer=False`` and ``standardize_types``.
+    """
+    return spark.read.option("header", True).option("inferSchema", infer).csv(path)
+
+
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (
         spark.read.schema(schema).option("header", True).option("enforceSchema", False)
