@@ -169,7 +169,8 @@ def approx_income_quantiles_by_segment(spark: SparkSession, base: str) -> DataFr
 
 def approx_top_branches(spark: SparkSession, base: str) -> DataFrame:
     """Heavy-hitter branches by landed rows, from mergeable bounded summaries."""
-    top = sketches.heavy_hitters(tables.loan_records(spark, base), "branch_id", top=10)
+    lake = new_lake(spark, "approx_top_branches")
+    top = sketches.heavy_hitters(spark, tables.loan_records(spark, base), "branch_id", lake.path("summaries"), top=10)
     return top.select(F.col("key").alias("branch_id"), F.col("est_count").alias("est_rows"), "rank")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 from collections import Counter, defaultdict
 
 import duckdb
@@ -112,7 +113,8 @@ def test_heavy_hitters_with_tiny_capacity(spark):
     # A third of the values are one key; capacity 3 forces counters to be cut.
     values = [7] * 300 + list(range(1000, 1600))
     df = spark.createDataFrame([(v,) for v in values], "k long").repartition(4)
-    top = {r.key: r.est_count for r in sketches.heavy_hitters(df, "k", top=3, capacity=3).collect()}
+    scratch = tempfile.mkdtemp(prefix="riskgrain-hh-")
+    top = {r.key: r.est_count for r in sketches.heavy_hitters(spark, df, "k", scratch, top=3, capacity=3).collect()}
     assert 7 in top and abs(top[7] - 300) <= len(values) / 4
 
 
