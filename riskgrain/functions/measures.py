@@ -19,8 +19,11 @@ DOUBLE_SCALE = 18
 
 
 def _exact_sum(col: Column, integral: bool) -> Column:
-    scale = 0 if integral else DOUBLE_SCALE
-    return F.sum(col.cast(T.DecimalType(38, scale)))
+    # Integers add up as longs (fast, and an overflow fails the query under ANSI
+    # rules instead of wrapping); doubles as DECIMAL(38,18) at their decimal form.
+    if integral:
+        return F.sum(col.cast(T.LongType())).cast(T.DecimalType(38, 0))
+    return F.sum(col.cast(T.DecimalType(38, DOUBLE_SCALE)))
 
 
 def rounded_mean(col: str | Column, places: int, *, integral: bool, factor: int = 1) -> Column:
