@@ -28,6 +28,16 @@ def monthly_trend(silver: DataFrame) -> DataFrame:
     )
 
 
+def branch_monthly_trend(silver: DataFrame) -> DataFrame:
+    """Originations, defaults and exposure per originating branch and application month."""
+    return silver.groupBy("branch_id", month_start("application_ts").alias("month")).agg(
+        loans().alias("loans"),
+        defaulted().alias("defaulted_loans"),
+        default_rate_pct().alias("default_rate_pct"),
+        exposure().alias("exposure"),
+    )
+
+
 def rolling_default_rate(silver: DataFrame, days: int = 90, key: str = "loan_grade") -> DataFrame:
     """Per group and application day: loans that day and the trailing ``days``-day default rate."""
     daily = silver.groupBy(key, utc_date("application_ts").alias("day")).agg(

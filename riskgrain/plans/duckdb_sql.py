@@ -624,3 +624,10 @@ SELECT loan_grade, risk_bucket, loan_intent, arg_min(ingested_at, ingested_at) A
        arg_min(rate, ingested_at) AS rate_at_alert
 FROM q GROUP BY ALL
 """
+
+BRANCH_MONTHLY_DEFAULT_TREND_SQL = f"""{_SILVER_CTE}
+SELECT branch_id, date_trunc('month', application_ts AT TIME ZONE 'UTC')::DATE AS month,
+       count(*)::BIGINT AS loans, sum(loan_status)::BIGINT AS defaulted_loans,
+       100.0 * avg(loan_status) AS default_rate_pct, sum(loan_amnt)::BIGINT AS exposure
+FROM silver GROUP BY ALL
+"""

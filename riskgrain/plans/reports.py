@@ -138,6 +138,11 @@ def monthly_segment_trend(spark: SparkSession, base: str) -> DataFrame:
     return timeseries.monthly_trend(silver_of(spark, base))
 
 
+def branch_monthly_default_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly originations, defaults and exposure per branch, to watch the busiest channels."""
+    return timeseries.branch_monthly_trend(silver_of(spark, base))
+
+
 def rolling_90d_default_rate(spark: SparkSession, base: str) -> DataFrame:
     """Trailing 90-day default rate per grade by application day."""
     return timeseries.rolling_default_rate(silver_of(spark, base), 90)

@@ -45,6 +45,7 @@ CASES = [
     ("apply_status_updates", curation.apply_status_updates, R.CURRENT_LOANS_SQL),
     ("current_risk_summary", curation.current_risk_summary, R.CURRENT_RISK_SUMMARY_SQL),
     ("rolling_90d_default_rate", reports.rolling_90d_default_rate, R.ROLLING_90D_DEFAULT_RATE_SQL),
+    ("branch_monthly_default_trend", reports.branch_monthly_default_trend, R.BRANCH_MONTHLY_DEFAULT_TREND_SQL),
     ("vintage_default_curve", reports.vintage_default_curve, R.VINTAGE_DEFAULT_CURVE_SQL),
     ("rate_outliers_within_grade", reports.rate_outliers_within_grade, R.RATE_OUTLIERS_WITHIN_GRADE_SQL),
     ("raw_quality_profile", curation.raw_quality_profile, R.RAW_QUALITY_PROFILE_SQL),
