@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from riskgrain.operators.cleaning import clean_loans, filter_valid, global_mean, treat_nan_as_null
 from riskgrain.operators.summary import preview, ranked_gold, top_segments as first_segments
 from riskgrain.plans import layers
-from riskgrain.schema import GOLD_COLUMNS, SILVER_COLUMNS
+from riskgrain.schema import GOLD_COLUMNS
 from riskgrain.sources import tables
 from riskgrain.sources.lake import Lake, new_lake
 
