@@ -32,3 +32,23 @@ def test_gold_plan_is_one_partial_and_final_aggregation_without_python(spark, sf
 def test_branch_join_broadcasts_checked_dimension(spark, sf01):
     plan = plan_text(reports.default_by_branch_region(spark, sf01))
     assert "BroadcastHashJoin" in plan
+
+
+LAZY_JOBS = [
+    (jobs, ["global_mean_rate", "top_segments"]),
+    (reports, ["default_by_grade", "default_by_intent", "rate_by_segment", "exposure_concentration",
+               "income_vs_risk", "monitoring_watchlist", "default_by_home_ownership", "credit_history_risk",
+               "default_by_branch_region", "branch_exposure_concentration", "portfolio_kpis", "default_rate_pivot",
+               "risk_summary_rollup", "amount_percentiles_by_grade", "rate_outliers_within_grade",
+               "monthly_segment_trend", "branch_monthly_default_trend", "rolling_90d_default_rate",
+               "vintage_default_curve", "approx_distinct_loans_by_branch", "approx_rate_quantiles_by_grade",
+               "approx_income_quantiles_by_segment", "stratified_sample_by_grade", "report_labels"]),
+]
+
+
+def test_no_cross_products_or_python_rows_in_lazy_jobs(spark, sf01):
+    for module, names in LAZY_JOBS:
+        for name in names:
+            plan = plan_text(getattr(module, name)(spark, sf01))
+            for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+                assert node not in plan, (name, node)
