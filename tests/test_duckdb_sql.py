@@ -68,3 +68,16 @@ def test_matches_duckdb_sql(spark, data_root, scale, name, job, sql):
     columns = [d[0] for d in con.execute(sql).description]
     assert got.columns == columns
     assert normalized(got.collect()) == normalized(expected)
+
+
+def test_dates_are_utc_whatever_the_session_zone(spark, sf01):
+    con = duck(sf01)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job, sql in [(reports.monthly_segment_trend, R.MONTHLY_SEGMENT_TREND_SQL),
+                         (curation.late_arrival_report, R.LATE_ARRIVAL_REPORT_SQL),
+                         (reports.vintage_default_curve, R.VINTAGE_DEFAULT_CURVE_SQL)]:
+            assert normalized(job(spark, sf01).collect()) == normalized(con.execute(sql).fetchall())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
