@@ -75,13 +75,18 @@ def new_lake(spark: SparkSession, name: str) -> Lake:
     return Lake(f"{work_root(spark)}/riskgrain/{name}-{uuid.uuid4().hex[:12]}")
 
 
-def write_layer(df: DataFrame, path: str, by: str | None = "loan_grade", sort_within=None) -> None:
+def write_layer(df: DataFrame, path: str, by: str | None = "loan_grade", sort_within=None,
+                balance: bool = False) -> None:
     """Replace a Parquet layer, one folder per value of ``by``.
 
-    ``sort_within`` orders rows inside each written file.  There is no
+    ``sort_within`` orders rows inside each written file.  There is no plain
     repartition by ``by``: one grade may hold most rows, and hashing on it would
-    send them all to a single task.
+    send them all to a single task.  ``balance`` adds a rebalance on ``by``,
+    which adaptive execution splits where a grade is large and merges where
+    partitions are small, trading one shuffle for fewer, evenly sized files.
     """
+    if balance and by:
+        df = df.hint("rebalance", by)
     if sort_within:
         df = df.sortWithinPartitions(*([by] if by else []), *sort_within)
     writer = df.write.mode("overwrite")
