@@ -91,7 +91,7 @@ def reconcile_gold_with_silver(spark: SparkSession, base: str) -> DataFrame:
 def silver_partition_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows, exposure and row share per grade folder of stored silver."""
     lake = new_lake(spark, "silver_partition_counts")
-    layers.build_silver(tables.loan_records(spark, base), lake.silver)
+    layers.build_silver(tables.loan_records(spark, base), lake.silver, counted=False)
     silver = layers.read_silver(spark, lake.silver)
     total = silver.select(F.count(F.lit(1))).scalar()
     return silver.groupBy("loan_grade").agg(

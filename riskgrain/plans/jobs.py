@@ -8,6 +8,8 @@ planned inline and Catalyst prunes and pushes down through them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -18,6 +20,8 @@ from riskgrain.schema import GOLD_COLUMNS
 from riskgrain.sources import tables
 from riskgrain.sources.lake import Lake, new_lake
 
+log = logging.getLogger("riskgrain")
+
 
 # ---------------------------------------------------------------- lazy layers
 
@@ -33,19 +37,25 @@ def gold_of(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- stored layers
 
-def refresh_layers(spark: SparkSession, base: str, lake: Lake, *, export: bool = False) -> dict[str, int]:
-    """Run raw -> silver -> gold (-> CSV) over loan_records into ``lake``; return counts."""
-    counts = layers.build_silver(tables.loan_records(spark, base), lake.silver)
-    counts.update(layers.build_gold(spark, lake.silver, lake.gold))
+def refresh_layers(spark: SparkSession, base: str, lake: Lake, *, export: bool = False,
+                   counted: bool = False) -> dict[str, int]:
+    """Run raw -> silver -> gold (-> CSV) over loan_records into ``lake``.
+
+    With ``counted`` the layer row counts are returned (each from Parquet
+    metadata, one small job per layer); otherwise an empty dict.
+    """
+    counts = layers.build_silver(tables.loan_records(spark, base), lake.silver, counted)
+    counts.update(layers.build_gold(spark, lake.silver, lake.gold, counted))
     if export:
-        counts.update(layers.export_gold(spark, lake.gold, lake.export))
+        counts.update(layers.export_gold(spark, lake.gold, lake.export, counted))
     return counts
 
 
 def raw_to_silver(spark: SparkSession, base: str) -> DataFrame:
     """Clean loan_records into grade-partitioned silver; return silver as read back."""
     lake = new_lake(spark, "raw_to_silver")
-    layers.build_silver(tables.loan_records(spark, base), lake.silver)
+    counts = layers.build_silver(tables.loan_records(spark, base), lake.silver)
+    log.info("raw_to_silver: %d raw rows, %d cleaned rows", counts["raw"], counts["cleaned"])
     return layers.read_silver(spark, lake.silver)
 
 
@@ -66,7 +76,7 @@ def export_gold_csv(spark: SparkSession, base: str) -> DataFrame:
 def layer_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts at each layer of one refresh, as a (stage, row_count) table."""
     lake = new_lake(spark, "layer_counts")
-    counts = refresh_layers(spark, base, lake, export=True)
+    counts = refresh_layers(spark, base, lake, export=True, counted=True)
     counts["silver"] = layers.read_silver(spark, lake.silver).count()
     counts["gold"] = layers.read_gold(spark, lake.gold).count()
     counts["export"] = layers.read_exported(spark, lake.export).count()

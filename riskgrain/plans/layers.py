@@ -47,13 +47,15 @@ EXPORT_COLUMNS = [c for c in GOLD_COLUMNS if c != "loan_grade"] + ["loan_grade"]
 EXPORT_SCHEMA = T.StructType([GOLD_SCHEMA[c] for c in EXPORT_COLUMNS])
 
 
-def build_silver(raw: DataFrame, silver_path: str) -> dict[str, int]:
+def build_silver(raw: DataFrame, silver_path: str, counted: bool = True) -> dict[str, int]:
     """Clean ``raw`` into silver at ``silver_path``; return raw and cleaned row counts.
 
     Both counts come from Parquet metadata: the raw table's and the written layer's.
     """
-    raw_rows = raw.count()
+    raw_rows = raw.count() if counted else None
     write_layer(clean_loans(raw), silver_path, by="loan_grade")
+    if not counted:
+        return {}
     return {"raw": raw_rows, "cleaned": read_silver(raw.sparkSession, silver_path).count()}
 
 
@@ -62,10 +64,10 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return scan_layer(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMNS)
 
 
-def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> dict[str, int]:
+def build_gold(spark: SparkSession, silver_path: str, gold_path: str, counted: bool = True) -> dict[str, int]:
     """Aggregate stored silver into gold, written by grade and sorted by position within it."""
     write_layer(ranked_gold(read_silver(spark, silver_path)), gold_path, by="loan_grade", sort_within=["position"])
-    return {"gold": read_gold(spark, gold_path).count()}
+    return {"gold": read_gold(spark, gold_path).count()} if counted else {}
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -73,12 +75,12 @@ def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     return scan_layer(spark, gold_path, schema=GOLD_SCHEMA, columns=GOLD_COLUMNS + ["position"])
 
 
-def export_gold(spark: SparkSession, gold_path: str, export_path: str) -> dict[str, int]:
+def export_gold(spark: SparkSession, gold_path: str, export_path: str, counted: bool = True) -> dict[str, int]:
     """Write stored gold as one headered CSV, grade last, lines in position order."""
     gold = read_gold(spark, gold_path)
     single = gold.coalesce(1).sortWithinPartitions("position").select(*EXPORT_COLUMNS)
     export_csv(single, export_path)
-    return {"export": read_export(spark, export_path, EXPORT_SCHEMA).count()}
+    return {"export": read_export(spark, export_path, EXPORT_SCHEMA).count()} if counted else {}
 
 
 def read_exported(spark: SparkSession, export_path: str) -> DataFrame:

@@ -108,7 +108,7 @@ def sort_segments(spark: SparkSession, base: str) -> DataFrame:
 def scan_layer(spark: SparkSession, base: str) -> DataFrame:
     """Stored silver read back with its grade recovered from the folder names."""
     root = lake.new_lake(spark, "scan_layer")
-    layers.build_silver(tables.loan_records(spark, base), root.silver)
+    layers.build_silver(tables.loan_records(spark, base), root.silver, counted=False)
     return lake.scan_layer(spark, root.silver, schema=layers.SILVER_SCHEMA)
 
 
