@@ -42,11 +42,33 @@ def invalid_value(name: str) -> Column | None:
     return rules.get(name)
 
 
+def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact distinct non-null values per column: (column index, distinct_count).
+
+    Every (column, value) pair is emitted once as text and de-duplicated in one
+    grouped aggregation (pre-aggregated per task), then counted per column.
+    This avoids Spark's rewrite of many DISTINCT aggregates, which copies each
+    row once per column before aggregating.  Doubles map -0.0 to 0.0 and keep
+    NaN as one value, as equality in Spark does.
+    """
+    doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
+
+    def as_text(name: str) -> Column:
+        c = F.col(name)
+        if name in doubles:
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        return c.cast(T.StringType())
+
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), as_text(c).alias("v")) for i, c in enumerate(columns)])
+    values = df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("i", "v").agg(F.lit(1).alias("_one"))
+    return values.groupBy("i").agg(F.count(F.lit(1)).alias("distinct_count"))
+
+
 def quality_profile(df: DataFrame) -> DataFrame:
     """One row per column: rows, nulls, NaNs, out-of-domain values and distinct values.
 
-    All counts come from a single aggregation over the table; the one-row
-    result is then unpivoted into one row per column.
+    Null, NaN and domain counts come from one plain aggregation; distinct counts
+    from ``distinct_counts``; the two small results meet on the column index.
     """
     doubles = {f.name for f in LOAN_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)}
     aggs = [F.count(F.lit(1)).alias("total_rows")]
@@ -59,21 +81,26 @@ def quality_profile(df: DataFrame) -> DataFrame:
             F.count(F.when(c.isNull(), 1)).alias(f"{name}__null"),
             F.count(F.when(is_nan, 1)).alias(f"{name}__nan"),
             F.count(F.when(invalid, 1)).alias(f"{name}__invalid"),
-            F.countDistinct(c).alias(f"{name}__distinct"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(
+            F.lit(i).alias("i"),
             F.lit(name).alias("column_name"),
             F.col("total_rows").alias("total_rows"),
             F.col(f"{name}__null").alias("null_count"),
             F.col(f"{name}__nan").alias("nan_count"),
             F.col(f"{name}__invalid").alias("invalid_count"),
-            F.col(f"{name}__distinct").alias("distinct_count"),
         )
-        for name in LOAN_COLUMNS
+        for i, name in enumerate(LOAN_COLUMNS)
     ])
-    return wide.select(F.inline(rows))
+    counts = wide.select(F.inline(rows))
+    distinct = distinct_counts(df, LOAN_COLUMNS)
+    # Both sides hold at most one row per column, so the broadcast is bounded.
+    return counts.join(F.broadcast(distinct), "i", "left").select(
+        "column_name", "total_rows", "null_count", "nan_count", "invalid_count",
+        F.coalesce("distinct_count", F.lit(0)).cast(T.LongType()).alias("distinct_count"),
+    )
 
 
 def normalize_categories(df: DataFrame) -> DataFrame:
