@@ -11,6 +11,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    A small table stored as one Parquet row group is read by one task, and every
+    narrow step after it (cleaning, parsing, map-side aggregation) would run on
+    one core.  Such a scan is hash-partitioned on ``keys`` over all slots (hash
+    partitioning is deterministic, so a retried task sees the same rows).  Large
+    inputs already have more splits than slots and are left alone: no shuffle
+    is added where the data is big.
+    """
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots, *keys) if splits < slots else df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
@@ -26,8 +44,13 @@ def status_updates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Raw CSV extracts, one row per record: file_name, line_no, line."""
-    return read_table(spark, base, "loan_feed_lines").select("file_name", "line_no", "line")
+    """Raw CSV extracts, one row per record: file_name, line_no, line.
+
+    Parsing costs far more per row than reading, so a scan with fewer splits
+    than task slots is spread first (see ``spread``).
+    """
+    lines = read_table(spark, base, "loan_feed_lines").select("file_name", "line_no", "line")
+    return spread(lines, ["file_name", "line_no"])
 
 
 def branches(spark: SparkSession, base: str) -> DataFrame:
