@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest row count of a side that is broadcast to every task (lookup rows are narrow:
+# a branch, a grade's statistics, one header per file; 100k of them stay in the tens of MB).
+BROADCAST_MAX_ROWS = 100_000
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -26,7 +27,9 @@ def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
 
     The lookup side is counted first (it is small by design, so the count is
     cheap) and broadcast only when it has at most ``max_rows`` rows; otherwise
-    the join shuffles on the keys and adaptive execution splits skewed keys.
+    the choice is left to Spark's own size-based planning (broadcast below
+    ``spark.sql.autoBroadcastJoinThreshold``, else a shuffle join on the keys in
+    which adaptive execution splits skewed keys).
     ``null_safe`` matches NULL keys to each other.  The result keeps one copy of
     the key columns, taken from ``big``.
     """
