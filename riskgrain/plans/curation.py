@@ -169,3 +169,36 @@ def orphan_status_updates(spark: SparkSession, base: str) -> DataFrame:
     lake = new_lake(spark, "orphan_status_updates")
     orphans = updates.orphan_changes(tables.status_updates(spark, base), tables.loan_records(spark, base))
     return _stored(spark, orphans, lake.quarantine)
+
+
+def rate_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How servicing changes moved each segment: gold over the landed latest versions
+    against gold over the current loan table, side by side per segment.
+
+    Both golds are small (one row per segment), so the null-safe full join is cheap.
+    """
+    landed = latest_version_risk_summary(spark, base)
+    current = current_risk_summary(spark, base)
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(
+            *[F.col(k).alias(f"{k}_{tag}") for k in SEGMENT_KEYS],
+            F.col("total_loans").alias(f"loans_{tag}"),
+            F.col("avg_interest_rate").alias(f"avg_rate_{tag}"),
+            F.col("default_rate_pct").alias(f"default_rate_{tag}"),
+            F.lit(True).alias(f"in_{tag}"),
+        )
+
+    cond = None
+    for k in SEGMENT_KEYS:
+        c = F.col(f"{k}_landed").eqNullSafe(F.col(f"{k}_current"))
+        cond = c if cond is None else cond & c
+    joined = side(landed, "landed").join(side(current, "current"), cond, "full_outer")
+    keys = [F.when(F.col("in_current"), F.col(f"{k}_current")).otherwise(F.col(f"{k}_landed")).alias(k)
+            for k in SEGMENT_KEYS]
+    return joined.select(
+        *keys, "loans_landed", "loans_current", "avg_rate_landed", "avg_rate_current",
+        (F.col("avg_rate_current") - F.col("avg_rate_landed")).alias("rate_delta"),
+        "default_rate_landed", "default_rate_current",
+        (F.col("default_rate_current") - F.col("default_rate_landed")).alias("default_rate_delta"),
+    )

@@ -631,3 +631,17 @@ SELECT branch_id, date_trunc('month', application_ts AT TIME ZONE 'UTC')::DATE A
        100.0 * avg(loan_status) AS default_rate_pct, sum(loan_amnt)::BIGINT AS exposure
 FROM silver GROUP BY ALL
 """
+
+RATE_CHANGE_IMPACT_SQL = f"""
+WITH l AS ({LATEST_VERSION_RISK_SUMMARY_SQL}), c AS ({CURRENT_RISK_SUMMARY_SQL})
+SELECT coalesce(c.loan_grade, l.loan_grade) AS loan_grade, coalesce(c.risk_bucket, l.risk_bucket) AS risk_bucket,
+       coalesce(c.loan_intent, l.loan_intent) AS loan_intent,
+       l.total_loans AS loans_landed, c.total_loans AS loans_current,
+       l.avg_interest_rate AS avg_rate_landed, c.avg_interest_rate AS avg_rate_current,
+       c.avg_interest_rate - l.avg_interest_rate AS rate_delta,
+       l.default_rate_pct AS default_rate_landed, c.default_rate_pct AS default_rate_current,
+       c.default_rate_pct - l.default_rate_pct AS default_rate_delta
+FROM l FULL OUTER JOIN c
+  ON c.loan_grade IS NOT DISTINCT FROM l.loan_grade AND c.risk_bucket IS NOT DISTINCT FROM l.risk_bucket
+ AND c.loan_intent IS NOT DISTINCT FROM l.loan_intent
+"""

@@ -44,6 +44,7 @@ CASES = [
     ("gold_snapshot_diff", curation.gold_snapshot_diff, R.GOLD_SNAPSHOT_DIFF_SQL),
     ("apply_status_updates", curation.apply_status_updates, R.CURRENT_LOANS_SQL),
     ("current_risk_summary", curation.current_risk_summary, R.CURRENT_RISK_SUMMARY_SQL),
+    ("rate_change_impact", curation.rate_change_impact, R.RATE_CHANGE_IMPACT_SQL),
     ("rolling_90d_default_rate", reports.rolling_90d_default_rate, R.ROLLING_90D_DEFAULT_RATE_SQL),
     ("branch_monthly_default_trend", reports.branch_monthly_default_trend, R.BRANCH_MONTHLY_DEFAULT_TREND_SQL),
     ("vintage_default_curve", reports.vintage_default_curve, R.VINTAGE_DEFAULT_CURVE_SQL),
