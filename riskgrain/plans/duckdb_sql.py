@@ -645,3 +645,19 @@ FROM l FULL OUTER JOIN c
   ON c.loan_grade IS NOT DISTINCT FROM l.loan_grade AND c.risk_bucket IS NOT DISTINCT FROM l.risk_bucket
  AND c.loan_intent IS NOT DISTINCT FROM l.loan_intent
 """
+
+# Single gold steps: the 13 columns, each measure with the keys, and the paid and flag steps.
+PROJECT_GOLD_SQL = f"{_GOLD_CTE} SELECT * EXCLUDE (position) FROM gold"
+
+_SEGMENT_MEASURES = ["total_loans", "defaulted_loans", "default_rate_pct", "avg_loan_amount", "total_loan_amount",
+                     "avg_interest_rate", "avg_person_income", "avg_loan_percent_income"]
+
+MEASURE_SQL = {
+    m: f"{_GOLD_CTE} SELECT loan_grade, risk_bucket, loan_intent, {m} FROM gold" for m in _SEGMENT_MEASURES
+}
+
+DERIVE_PAID_SQL = (f"{_GOLD_CTE} SELECT loan_grade, risk_bucket, loan_intent, {', '.join(_SEGMENT_MEASURES)}, "
+                   f"paid_loans FROM gold")
+
+FLAG_HIGH_DEFAULT_SQL = (f"{_GOLD_CTE} SELECT loan_grade, risk_bucket, loan_intent, {', '.join(_SEGMENT_MEASURES)}, "
+                         f"paid_loans, high_default_flag FROM gold")

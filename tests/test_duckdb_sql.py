@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskgrain.plans import curation, ingest, jobs, models, reports
+from riskgrain.plans import curation, ingest, jobs, models, reports, steps
 from riskgrain.plans import duckdb_sql as R
 from tests.conftest import duck, normalized
 
@@ -56,7 +56,10 @@ CASES = [
     ("gold_reporting_table", reports.gold_reporting_table, R.GOLD_REPORTING_TABLE_SQL),
     ("information_value_by_feature", models.information_value_by_feature, R.INFORMATION_VALUE_BY_FEATURE_SQL),
     ("rate_imputation_quality", models.rate_imputation_quality, R.RATE_IMPUTATION_QUALITY_SQL),
-]
+    ("project_gold", steps.project_gold, R.PROJECT_GOLD_SQL),
+    ("derive_paid", steps.derive_paid, R.DERIVE_PAID_SQL),
+    ("flag_high_default", steps.flag_high_default, R.FLAG_HIGH_DEFAULT_SQL),
+] + [(m, getattr(steps, m), R.MEASURE_SQL[m]) for m in R.MEASURE_SQL]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
