@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrain.llm.storage import saved, text_or_empty
+from riskgrain.llm.storage import frame, saved, text_or_empty
 
 _ID_BYTES = 4
 
@@ -142,12 +142,10 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 4096, id
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = word_ids(tokenizer_file)
         windows = OpenWindows(size, open_windows, TaskContext.get().partitionId() << 36)
-        columns = [c.split()[0] for c in PIECE.split(", ")]
         for rows in batches:
             ids = (None if pd.isna(i) else int(i) for i in rows["id"])
             texts = (words.encode(t) + end for t in rows["text"])
-            out = pd.DataFrame(pack_documents(zip(ids, texts, strict=True), windows), columns=columns)
-            yield out.astype({"doc_id": "Int64"})
+            yield frame(pack_documents(zip(ids, texts, strict=True), windows), PIECE)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     pieces = saved(rows.mapInPandas(work, PIECE), "pieces")

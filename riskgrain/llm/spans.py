@@ -19,7 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrain.llm.storage import text_or_empty
+from riskgrain.llm.storage import frame, text_or_empty
 
 #: Two primes below 2**31, so that products fit in 64 bits, and a base for each.
 PRIMES = (2147483647, 2147483629)
@@ -124,7 +124,7 @@ def in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = rows.withColumn("key", F.col("id").cast("double"))
     cuts = rows.approxQuantile("key", [i / slices for i in range(1, slices)], 0.1 / slices)
     bucketizer = Bucketizer(splits=[-np.inf, *sorted({*cuts}), np.inf], inputCol="key", outputCol="slice", handleInvalid="keep")
-    rows = bucketizer.transform(rows).select("id", "text", F.col("slice").cast("int").alias("slice"), F.xxhash64("text").alias("h"))
+    rows = bucketizer.transform(rows).select("id", "text", F.coalesce(F.col("slice").cast("int"), F.lit(slices)).alias("slice"), F.xxhash64("text").alias("h"))
 
     place = F.struct(F.col("id").isNull().alias("last"), "id", "h")
     firsts = [(r.slice, r.first.id, r.first.h) for r in rows.groupBy("slice").agg(F.min(place).alias("first")).orderBy("slice").collect()]
@@ -164,7 +164,6 @@ def edit_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     digest = sha256(edited.encode("utf-8", "replace")).hexdigest()
                     out.append((None if pd.isna(last[0]) else int(last[0]), len(was), digest, last[4], other, likeness(last[4], other), likeness(last[4], now[4])))
                 last = now
-            frame = pd.DataFrame(out, columns=[c.split()[0] for c in RESULT.split(", ")])
-            yield frame.astype({"doc_id": "Int64", "n_chars": "int64", "near_edited": float, "near_next": float})
+            yield frame(out, RESULT)
 
     return in_order(docs, id_col, text_col).mapInPandas(work, RESULT)

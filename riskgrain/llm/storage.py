@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def frame(rows: Iterable[tuple], schema: str) -> pd.DataFrame:
+    """Rows as pandas holds them for a schema like "a long, b string"; whole numbers stay exact beside nulls."""
+    fields = [f.split() for f in schema.split(", ")]
+    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
+    kinds = {"long": "Int64", "int": "Int32", "double": "float64"}
+    return pd.DataFrame({name: pd.array(values, dtype=kinds.get(kind, object)) for (name, kind), values in zip(fields, columns, strict=True)})

@@ -19,13 +19,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrain.llm.storage import saved, text_or_empty
+from riskgrain.llm.storage import frame, saved, text_or_empty
 
 WINDOW, BLOCK = 50, 10
 LETTERS = WINDOW // BLOCK
 #: Blocks that start in a window and end in it, and an odd factor for polynomial hashes modulo 2**64.
 INSIDE = WINDOW - BLOCK + 1
 FACTOR = 0x9E3779B97F4A7C15
+LETTER_ROWS = "anchor long, content long, id long, letters binary, offset int, window long"
 
 
 @cache
@@ -155,8 +156,14 @@ def first_documents(rows: list[np.ndarray], docs: np.ndarray) -> Iterator[tuple[
     return zip(row[window][starts].tolist(), offset[window][starts].tolist(), counts.tolist(), first[starts].tolist(), strict=True)
 
 
-def repeated_passages(docs: DataFrame, shard_segments: int = 20_000) -> DataFrame:
-    """(id, h, spans) of the rows of ``docs`` (id, h, text) with words to remove: an array of (start, words)."""
+def repeated_passages(docs: DataFrame, shard_segments: int = 20_000, crowd: int = 1000) -> DataFrame:
+    """(id, h, spans) of the rows of ``docs`` (id, h, text) with words to remove: an array of (start, words).
+
+    A shard is built of whole anchors with about ``shard_segments`` segments. The anchor of a passage
+    that very many documents share would be too much for one task, as each document continues the
+    passage in its own way. From ``crowd`` different segments on, the windows of an anchor are
+    therefore dealt out one by one, by a hash of their words, and their first documents counted.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -172,19 +179,28 @@ def repeated_passages(docs: DataFrame, shard_segments: int = 20_000) -> DataFram
     found = saved(found.join(shared, "anchor"), "shared-segments")
 
     # Copies of a segment are searched once, as the first document's.
-    once = found.groupBy("anchor", "content").agg(F.min(F.struct("id", "h", "start", "n")).alias("s"))
-    wanted = once.groupBy("s.id", "s.h").agg(F.collect_list(F.struct("anchor", "content", "s.start", "s.n")).alias("wanted"))
+    once = saved(found.groupBy("anchor", "content").agg(F.min(F.struct("id", "h", "start", "n")).alias("s")), "different-segments")
+    crowded = saved(once.groupBy("anchor").agg(F.count("*").alias("segments")).where(F.col("segments") >= crowd).select("anchor", F.lit(True).alias("crowded")), "crowded")
+    wanted = once.join(crowded, "anchor", "left").select("s.id", "s.h", F.struct("anchor", "content", "s.start", "s.n", "crowded").alias("wanted"))
+    wanted = wanted.groupBy("id", "h").agg(F.collect_list("wanted").alias("wanted"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for doc, text, wanted in rows.itertuples(index=False):
-                letters = (block_hashes(text.encode("utf-8", "replace").split()) >> np.uint64(32)).astype(np.uint32)
-                out = [(s["anchor"], s["content"], doc, letters[s["start"] : s["start"] + s["n"] + INSIDE - 1].tobytes()) for s in wanted]
-                yield pd.DataFrame(out, columns=["anchor", "content", "id", "letters"])
+                blocks = block_hashes(text.encode("utf-8", "replace").split())
+                letters, out = (blocks >> np.uint64(32)).astype(np.uint32), []
+                for s in wanted:
+                    at, n = s["start"], s["n"]
+                    if s["crowded"]:
+                        windows = sum(blocks[at + BLOCK * i :][:n] * np.uint64(pow(FACTOR, i + 1, 1 << 64)) for i in range(LETTERS))
+                        out += ((s["anchor"], s["content"], doc, None, i, w) for i, w in enumerate(windows.view(np.int64).tolist()))
+                    else:
+                        out.append((s["anchor"], s["content"], doc, letters[at : at + n + INSIDE - 1].tobytes(), None, None))
+                yield frame(out, LETTER_ROWS)
 
     # Of equal rows, one is enough.
     texts = docs.join(wanted, ["id", "h"]).select("id", "text", "wanted")
-    rows = texts.mapInPandas(fetch, "anchor long, content long, id long, letters binary")
+    rows = saved(texts.mapInPandas(fetch, LETTER_ROWS), "letters")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def report(shard: pd.DataFrame) -> pd.DataFrame:
@@ -203,8 +219,11 @@ def repeated_passages(docs: DataFrame, shard_segments: int = 20_000) -> DataFram
         if kept is not None and len(kept):
             yield report(kept)
 
-    shards = rows.repartition("anchor").sortWithinPartitions("anchor")
-    firsts = saved(shards.mapInPandas(search, "anchor long, content long, offset int, count int, first long"), "first-documents")
+    shards = rows.where("letters is not null").select("anchor", "content", "id", "letters").repartition("anchor").sortWithinPartitions("anchor")
+    firsts = shards.mapInPandas(search, "anchor long, content long, offset int, count int, first long")
+    single = rows.where("letters is null")
+    least = single.groupBy("window").agg(F.min("id").alias("first"))
+    firsts = saved(firsts.union(single.join(least, "window").select("anchor", "content", "offset", F.lit(1), "first")), "first-documents")
     hits = found.join(firsts, ["anchor", "content"]).where("first < id")
     span = F.struct((F.col("start") + F.col("offset")).alias("start"), (F.col("count") + WINDOW - 1).alias("words"))
     return hits.groupBy("id", "h").agg(F.collect_list(span).alias("spans"))
@@ -213,17 +232,18 @@ def repeated_passages(docs: DataFrame, shard_segments: int = 20_000) -> DataFram
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """RESULT's columns for every row of ``docs``: its words, those removed, and what is kept, joined by spaces.
 
     Words are what ASCII white space separates. Removed is each word in a window of ``WINDOW``
     words that also starts in a document with a smaller id; windows are judged on the texts as they
     were. Null texts have no words. Rows without an id are kept whole, and windows that only rows of
-    one id share stay in all of them. Other columns play no part.
+    one id share stay in all of them. Other columns play no part. ``options`` are those of
+    ``repeated_passages``.
     """
     text = text_or_empty(text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("h"), text.alias("text"))
-    spans = repeated_passages(rows)
+    spans = repeated_passages(rows, **options)
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -239,6 +259,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 kept = b" ".join(words)
                 out.append((None if pd.isna(doc) else int(doc), n, n - len(words), sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in RESULT.split(", ")]).astype({"doc_id": "Int64"})
+            yield frame(out, RESULT)
 
     return rows.join(spans, ["id", "h"], "left").select("id", "text", "spans").mapInPandas(work, RESULT)

@@ -12,7 +12,7 @@ import base64
 import hashlib
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrain.llm.storage import new_folder, saved, text_or_empty
+from riskgrain.llm.storage import frame, new_folder, saved, text_or_empty
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "record_id string, page_id long, path string, frame int, frame_start long, frame_bytes long, record_start long, record_bytes long"
@@ -135,11 +135,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
     repeated = saved(repeated.where("copies > 1 and first is not null").select("digest", "first"), "repeats")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bundle, columns = None, [c.split()[0] for c in INDEX.split(", ")]
-
-        def frame(out: Iterable[tuple]) -> pd.DataFrame:
-            return pd.DataFrame(list(out), columns=columns).astype({"page_id": "Int64"})
-
+        bundle = None
         for n, batch in enumerate(batches):
             bundle = bundle or Bundle(folder, frame_size)
             out: list[tuple] = []
@@ -147,9 +143,9 @@ def write_archive(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
                 page, first = (None if pd.isna(x) else int(x) for x in (page, first))
                 key = f"{bundle.path}:{n}:{i}" if page is None else f"page:{page}"
                 out += bundle.add(key, page, record(page, uri, date, html.encode("utf-8", "replace"), None if first == page else first, key))
-            yield frame(out)
+            yield frame(out, INDEX)
         if bundle:
-            yield frame(bundle.close())
+            yield frame(bundle.close(), INDEX)
 
     linked = rows.join(repeated, "digest", "left").select("page_id", "uri", "html", "first")
     return saved(linked.mapInPandas(write, INDEX), "archive-index")
@@ -183,9 +179,9 @@ def read_records(index: DataFrame) -> DataFrame:
                 out.append((page, int(http["Content-Length"]) if revisit else len(payload), digest, warc["WARC-Type"], first, r.record_id, warc.get("WARC-Target-URI"), payload))
                 size += len(payload)
                 if size > 16 << 20:
-                    yield _records(out)
+                    yield frame(out, RECORD)
                     out, size = [], 0
-            yield _records(out)
+            yield frame(out, RECORD)
         if file:
             file.close()
 
@@ -193,10 +189,6 @@ def read_records(index: DataFrame) -> DataFrame:
     return tasks.mapInPandas(read, RECORD)
 
 
-def _records(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")]).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-
 def archive_and_read(pages: DataFrame) -> DataFrame:
     """Archive ``pages`` in a new folder and give what its records say, without the payloads."""
     folder = new_folder(pages.sparkSession, "warc")
