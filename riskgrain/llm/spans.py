@@ -123,7 +123,7 @@ def in_order(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     rows = rows.withColumn("key", F.col("id").cast("double"))
     cuts = rows.approxQuantile("key", [i / slices for i in range(1, slices)], 0.1 / slices)
-    bucketizer = Bucketizer(splits=[-np.inf, *sorted({*cuts}), np.inf], inputCol="key", outputCol="slice", handleInvalid="keep")
+    bucketizer = Bucketizer(splits=[-np.inf, *(sorted({*cuts}) or [0.0]), np.inf], inputCol="key", outputCol="slice", handleInvalid="keep")
     rows = bucketizer.transform(rows).select("id", "text", F.coalesce(F.col("slice").cast("int"), F.lit(slices)).alias("slice"), F.xxhash64("text").alias("h"))
 
     place = F.struct(F.col("id").isNull().alias("last"), "id", "h")
