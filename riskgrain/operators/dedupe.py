@@ -25,21 +25,25 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*LOAN_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def latest_versions(df: DataFrame) -> DataFrame:
+def latest_rows(df: DataFrame) -> DataFrame:
     """One row per loan_id: the latest landed row (greatest ingested_at, then source_file).
 
-    Adds ``versions`` (distinct rows of the loan) and ``copies`` (input rows).
+    A single maximum per loan: repeated rows cannot change it, so they need not be removed first.
     """
     others = [c for c in LOAN_COLUMNS if c not in ORDER_FIELDS and c != "loan_id"]
     latest = F.max(F.struct(*[F.col(c) for c in ORDER_FIELDS + others])).alias("_latest")
-    per_loan = distinct_rows(df).groupBy("loan_id").agg(
-        latest, F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("copies")
-    )
-    return per_loan.select(
-        *[F.col("loan_id") if c == "loan_id" else F.col(f"_latest.{c}").alias(c) for c in LOAN_COLUMNS],
-        "versions",
-        "copies",
-    )
+    per_loan = df.groupBy("loan_id").agg(latest)
+    return per_loan.select(*[F.col("loan_id") if c == "loan_id" else F.col(f"_latest.{c}").alias(c) for c in LOAN_COLUMNS])
+
+
+def latest_versions(df: DataFrame) -> DataFrame:
+    """``latest_rows`` with ``versions`` (distinct landings of the loan) and ``copies`` (input rows).
+
+    Rows of one landing are identical, so versions are counted on the identifying columns alone.
+    """
+    landings = df.groupBy("loan_id", *ORDER_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = landings.groupBy("loan_id").agg(F.count(F.lit(1)).alias("versions"), F.sum("_copies").alias("copies"))
+    return latest_rows(df).join(counts, "loan_id")
 
 
 def duplicate_report(df: DataFrame) -> DataFrame:

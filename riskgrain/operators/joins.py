@@ -1,4 +1,4 @@
-"""Joins against small dimension-like frames, with the broadcast decided by a size check."""
+"""Joins against small dimension-like frames."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast to every task (lookup rows are narrow:
-# a branch, a grade's statistics, one header per file; 100k of them stay in the tens of MB).
-BROADCAST_MAX_ROWS = 100_000
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     """Join condition that treats NULL keys as equal to each other."""
     cond = None
@@ -22,22 +17,17 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def lookup_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
-                *, null_safe: bool = False, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                *, null_safe: bool = False) -> DataFrame:
     """Join a large frame to a lookup frame keyed by ``keys``.
 
-    The lookup side is counted first (it is small by design, so the count is
-    cheap) and broadcast only when it has at most ``max_rows`` rows; otherwise
-    the choice is left to Spark's own size-based planning (broadcast below
-    ``spark.sql.autoBroadcastJoinThreshold``, else a shuffle join on the keys in
-    which adaptive execution splits skewed keys).
-    ``null_safe`` matches NULL keys to each other.  The result keeps one copy of
-    the key columns, taken from ``big``.
+    Spark picks the plan by size: a broadcast below ``spark.sql.autoBroadcastJoinThreshold``, also
+    once adaptive execution has measured the lookup side, else a shuffle join on the keys whose
+    skewed partitions are split.  ``null_safe`` matches NULL keys to each other.  The result keeps
+    one copy of the key columns, taken from ``big``.
     """
-    fits = small.count() <= max_rows
-    side = F.broadcast(small) if fits else small
     if not null_safe:
-        return big.join(side, list(keys), how)
-    renamed = side.select(*[F.col(c).alias(f"__lk_{c}") if c in keys else F.col(c) for c in side.columns])
+        return big.join(small, list(keys), how)
+    renamed = small.select(*[F.col(c).alias(f"__lk_{c}") if c in keys else F.col(c) for c in small.columns])
     cond = None
     for k in keys:
         c = big[k].eqNullSafe(renamed[f"__lk_{k}"])

@@ -52,11 +52,14 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     NaN as one value, as equality in Spark does.
     """
     doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    instants = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
 
     def as_text(name: str) -> Column:
         c = F.col(name)
         if name in doubles:
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        if name in instants:  # local text is the same for two instants when clocks are set back
+            c = F.unix_micros(c)
         return c.cast(T.StringType())
 
     pairs = F.array(*[F.struct(F.lit(i).alias("i"), as_text(c).alias("v")) for i, c in enumerate(columns)])

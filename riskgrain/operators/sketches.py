@@ -5,18 +5,16 @@
   a small one;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), mergeable,
   rank error 1/accuracy;
-* heavy hitters: Misra-Gries summaries built per partition on Arrow batches
-  and merged, so no task ever holds more than ``capacity`` counters plus one
-  batch;
+* heavy hitters: frequent-items sketches (``approx_top_k``), mergeable, at most
+  ``capacity`` counters each;
 * sampling: independent Bernoulli draws per row, per stratum fraction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,61 +41,18 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequ
     )
 
 
-def _summaries(column: str, capacity: int):
-    """Per-partition Misra-Gries summary of ``column`` with at most ``capacity`` counters.
+def heavy_hitters(df: DataFrame, column: str, top: int = 10, capacity: int = 4096) -> DataFrame:
+    """Frequent values of an integral ``column`` in one pass, with ``capacity`` values tracked per task.
 
-    Each partition also reports how many non-null values it saw, under a NULL
-    key, so the total comes from the same pass.  The worker-side function refers
-    to nothing from this package, so executors only need pandas to run it.
+    Returns at most ``top`` rows (key, est_count, rank, total) where ``total`` is the number of
+    non-null values.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        seen = 0
-        for batch in batches:
-            values = batch[column].dropna()
-            seen += len(values)
-            for k, c in values.value_counts().items():
-                counters[k] = counters.get(k, 0) + int(c)
-            if len(counters) > capacity:
-                # Lower every counter by the (capacity+1)-th largest and drop the non-positive.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        keys = list(counters)
-        yield pd.DataFrame({"key": pd.Series(keys + [None], dtype="Int64"),
-                            "count": pd.Series([counters[k] for k in keys] + [seen], dtype="int64")})
-
-    return summarize
-
-
-def heavy_hitters(spark: SparkSession, df: DataFrame, column: str, scratch: str, top: int = 10,
-                  capacity: int = 400) -> DataFrame:
-    """Frequent values of an integral ``column`` in one pass with ``capacity`` counters per task.
-
-    Returns at most ``top`` rows (key, est_count, rank, total) where ``total``
-    is the number of non-null values N.  Every value with more than
-    N/(capacity+1) occurrences survives, and each estimate is low by at most
-    N/(capacity+1): with capacity 400 that is under 0.25% of N.  The partition
-    summaries (at most capacity + 1 rows each) are written to ``scratch`` so the
-    data is read once; everything after works on that small table.
-    """
-    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("count", T.LongType())])
-    parts = df.select(F.col(column).cast(T.LongType()).alias(column)).mapInPandas(
-        _summaries(column, capacity), schema
-    )
-    parts.write.mode("overwrite").parquet(scratch)
-    summaries = spark.read.parquet(scratch)
-    total = summaries.where(F.col("key").isNull()).select(F.sum("count")).scalar()
-    merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("count"))
-    # Merging summaries: add counters, then lower all by the (capacity+1)-th largest.
-    # The merged table has at most capacity rows per partition, so one sorted window is small.
-    ranked = merged.withColumn("_r", F.row_number().over(Window.orderBy(F.col("count").desc(), F.col("key"))))
-    cut = F.coalesce(ranked.where(F.col("_r") == capacity + 1).select("count").scalar(), F.lit(0))
-    kept = ranked.withColumn("est", F.col("count") - cut).where(F.col("est") > 0)
-    out = kept.withColumn("rank", F.row_number().over(Window.orderBy(F.col("est").desc(), F.col("key"))))
-    return out.where(F.col("rank") <= top).select(
-        F.col("key"), F.col("est").cast(T.DoubleType()).alias("est_count"),
-        F.col("rank").cast(T.IntegerType()), F.coalesce(total, F.lit(0)).alias("total"),
+    one = df.where(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k(`{column}`, {top}, {capacity})").alias("_top"), F.count(column).alias("total"))
+    items = one.select(F.posexplode("_top").alias("_at", "_item"), "total")
+    order = Window.orderBy(F.col("_item.count").desc(), F.col("_item.item"))
+    return items.select(
+        F.col("_item.item").cast(T.LongType()).alias("key"), F.col("_item.count").cast(T.DoubleType()).alias("est_count"),
+        F.row_number().over(order).cast(T.IntegerType()).alias("rank"), "total",
     )
 
 

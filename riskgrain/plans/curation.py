@@ -102,7 +102,7 @@ def silver_partition_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def latest_loans(spark: SparkSession, base: str) -> DataFrame:
     """Latest version of each loan, loan_records columns only (planned inline)."""
-    return dedupe.latest_versions(tables.loan_records(spark, base)).select(*LOAN_COLUMNS)
+    return dedupe.latest_rows(tables.loan_records(spark, base))
 
 
 def latest_version_risk_summary(spark: SparkSession, base: str) -> DataFrame:

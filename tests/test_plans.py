@@ -52,3 +52,24 @@ def test_no_cross_products_or_python_rows_in_lazy_jobs(spark, sf01):
             plan = plan_text(getattr(module, name)(spark, sf01))
             for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
                 assert node not in plan, (name, node)
+
+
+def test_latest_rows_shuffle_each_loan_once(spark, sf01):
+    """Whole rows move in one exchange, partly aggregated; nothing removes repeated rows before."""
+    from riskgrain.operators.dedupe import latest_rows
+
+    plan = latest_rows(spark.read.parquet(f"{sf01}/loan_records.parquet"))._jdf.queryExecution().sparkPlan().toString()
+    full = spark.read.parquet(f"{sf01}/loan_records.parquet")
+    executed = latest_rows(full)._jdf.queryExecution().executedPlan().toString()
+    assert executed.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
+def test_lookup_joins_start_no_job(spark):
+    from riskgrain.operators.joins import lookup_join
+
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("lookup", "lookup join")
+    joined = lookup_join(spark.range(100), spark.range(10), ["id"])
+    assert not tracker.getJobIdsForGroup("lookup")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert joined.count() == 100
