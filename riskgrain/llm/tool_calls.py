@@ -88,7 +88,8 @@ def depths(calls: DataFrame) -> DataFrame:
         if steps.where("up is not null").isEmpty():
             break
         further = steps.select("chat", F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        steps = saved(steps.join(further, ["chat", "up"], "left").select("chat", "call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "depths")
+        moved = steps.where("up is not null").join(further, ["chat", "up"]).select("chat", "call_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
+        steps = saved(steps.where("up is null").union(moved.select(steps.columns)), "depths")
     return steps.select("chat", "call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
 
