@@ -30,9 +30,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    others = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return simhash.without_near_duplicates(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

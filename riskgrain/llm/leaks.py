@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskgrain.llm.lines import NO_ID
-from riskgrain.llm.storage import saved, text_or_empty
+from riskgrain.llm.storage import NO_ID, keyed, saved, text_or_empty
 
 UNITS = "mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hrs day days week weeks month months year years km/h mph w kw kwh v a hz khz mhz ghz kb mb gb tb usd eur gbp dollars euros pounds cents percent degrees"
 _UNIT = "(?:" + "|".join(sorted(UNITS.split(), key=lambda u: (-len(u), u))) + "|[%°$€£])"
@@ -103,5 +102,4 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, unchanged; see ``leak_report``."""
     found = saved(leaks(docs, benchmark, id_col, text_col, **options).select("_id", "_h").distinct(), "leaks")
-    keyed = docs.withColumns({"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)), "_h": F.xxhash64(text_or_empty(text_col))})
-    return keyed.join(found, ["_id", "_h"], "left_anti").select(*docs.columns)
+    return keyed(docs, id_col, text_col).join(found, ["_id", "_h"], "left_anti").select("row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrain.llm.components import components
-from riskgrain.llm.storage import saved, text_or_empty
+from riskgrain.llm.storage import NO_ID, keyed, saved, text_or_empty
 
 BITS = 64
 _LANES = np.uint64(0x0101010101010101)
@@ -47,15 +47,16 @@ def fingerprint(text: str, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """(id, fp) for every row; fp holds the fingerprint's 64 bits as a signed long. Null text counts as empty."""
+    """(id, h, fp) for every row: h is a hash of the text, fp has the fingerprint's 64 bits as a signed long. Null text counts as empty."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             fps = np.fromiter((fingerprint(t, shingle) for t in rows["text"]), np.uint64, len(rows))
-            yield pd.DataFrame({"id": rows["id"], "fp": fps.view(np.int64)})
+            yield pd.DataFrame({"id": rows["id"], "h": rows["h"], "fp": fps.view(np.int64)})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
-    return rows.mapInPandas(work, "id long, fp long")
+    text = text_or_empty(text_col)
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("h"), text.alias("text"))
+    return rows.mapInPandas(work, "id long, h long, fp long").withColumn("id", F.nullif("id", F.lit(NO_ID)))
 
 
 def bit_groups(sample: np.ndarray, parts: int) -> list[list[int]]:
@@ -163,6 +164,17 @@ def links(fps: DataFrame, distance: int = 2, sample_size: int = 20_000, bucket:
     return pairs.union(stars)
 
 
+def grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, distance: int) -> DataFrame:
+    """(id, h, fp, first) for every row; ``first`` has the id and h of its group's first row: that of the smallest id, then h."""
+    rows = saved(fingerprints(docs, id_col, text_col, shingle), "simhash")
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "h")
+    distinct = rows.groupBy("fp").agg(F.min(place).alias("first"))
+    roots = components(links(distinct.select("fp"), distance))
+    named = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    least = named.groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(saved(named.drop("first").join(least, "root").select("fp", "first"), "simhash-groups"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -172,10 +184,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id are kept and get the smallest id of their component, or null if it has none. Other columns
     of ``docs`` play no part. An empty table gives an empty result.
     """
-    rows = saved(fingerprints(docs, id_col, text_col, shingle), "simhash")
-    distinct = rows.groupBy("fp").agg(F.min("id").alias("first"))
-    roots = components(links(distinct.select("fp"), distance))
-    named = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = saved(named.join(least, "root").select("fp", "component_id"), "simhash-groups")
-    return rows.join(named, "fp").select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    rows = grouped(docs, id_col, text_col, shingle, distance)
+    return rows.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.id").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, distance: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of ``near_duplicate_groups``, unchanged: that with the smallest id.
+
+    Rows without an id come after all others. Where an id has several texts, a hash of the text
+    decides; of rows that repeat both, any one stays.
+    """
+    rows = grouped(docs, id_col, text_col, shingle, distance)
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("h") == F.col("first.h"))
+    rows = rows.select(F.coalesce("id", F.lit(NO_ID)).alias("_id"), F.col("h").alias("_h"), stays.alias("stays"))
+    repeated = saved(rows.groupBy("_id", "_h", "stays").agg(F.count("*").alias("copies")).where("not stays or copies > 1"), "near-duplicates")
+    docs = keyed(docs, id_col, text_col)
+    single = docs.join(repeated, ["_id", "_h"], "left_anti")
+    one = docs.join(repeated.where("stays"), ["_id", "_h"], "left_semi").dropDuplicates(["_id", "_h"])
+    return single.union(one).select("row.*")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from riskgrain.sources.lake import work_root
 
+#: Stands for a missing id: after all others.
+NO_ID = (1 << 63) - 1
+
 
 def new_folder(spark, name: str) -> str:
     """A folder no other run uses, under the session's shared checkpoint folder."""
@@ -34,6 +37,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(_id, _h, row) for every row: its id, a hash of its text, and all its columns, whatever their names."""
+    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("_id"), F.xxhash64(text_or_empty(text_col)).alias("_h"), F.struct("*").alias("row"))
+
+
 def frame(rows: Iterable[tuple], schema: str) -> pd.DataFrame:
     """Rows as pandas holds them for a schema like "a long, b string"; whole numbers stay exact beside nulls."""
     fields = [f.split() for f in schema.split(", ")]

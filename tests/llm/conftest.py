@@ -14,7 +14,7 @@ def tokenizer_file() -> str:
 def table(spark):
     """A DataFrame of rows, dealt over three partitions, with columns whose names clash with those the operators use."""
 
-    def make(rows, schema, clash=("id", "h", "key", "host", "score", "text_", "_part")):
+    def make(rows, schema, clash=("id", "h", "key", "host", "score", "text_", "_part", "_id", "_h", "row", "dropped", "items", "fp")):
         df = spark.createDataFrame(rows, schema)
         extra = [c for c in clash if c not in df.columns]
         return df.selectExpr("*", *(f"'x' as `{c}`" for c in extra)).repartition(3)

@@ -79,6 +79,17 @@ def test_near_duplicate_groups_of_odd_rows(table):
     assert simhash.near_duplicate_groups(table([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_group_stays_as_it_was(table):
+    text, other = "some words that say a thing or two about nothing much at all", "quite another text, with words of its own and more of them"
+    rows = [(5, text), (3, text.upper()), (9, None), (7, ""), (7, ""), (None, text), (None, "no id here"), (None, "no id here"), (5, other), (6, other)]
+    docs = table(rows, SCHEMA)
+    got = simhash.without_near_duplicates(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text, r._id, r.row) for r in got.collect()), key=str) == [
+        (3, text.upper(), "x", "x"), (5, other, "x", "x"), (7, "", "x", "x"), (None, "no id here", "x", "x")]
+    assert simhash.without_near_duplicates(table([], SCHEMA)).count() == 0
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (200, 201), (201, 200), (200, 201)]
     got = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
