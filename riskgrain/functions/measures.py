@@ -26,14 +26,25 @@ def _exact_sum(col: Column, integral: bool) -> Column:
     return F.sum(col.cast(T.DecimalType(38, DOUBLE_SCALE)))
 
 
+def _decimal_sum(col: Column) -> tuple[Column, Column]:
+    """The exact sum of doubles, and whether it holds all of them: values from 1e20 up fit no decimal."""
+    exact = col.try_cast(T.DecimalType(38, DOUBLE_SCALE))
+    total = F.try_sum(exact)
+    return total, total.isNotNull() & (F.count(exact) == F.count(col))
+
+
 def rounded_mean(col: str | Column, places: int, *, integral: bool, factor: int = 1) -> Column:
     """Mean of the non-null values times ``factor``, rounded half away from zero.
 
     NULL when there are no values.  ``integral`` says whether the input column
     holds integers (summed as DECIMAL(38,0)) or doubles (DECIMAL(38,18)).
+    Doubles too large for that give the mean in floating point.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return rounded_quotient(_exact_sum(c, integral), F.count(c), places, factor)
+    if integral:
+        return rounded_quotient(_exact_sum(c, integral), F.count(c), places, factor)
+    total, complete = _decimal_sum(c)
+    return F.when(complete, rounded_quotient(total, F.count(c), places, factor)).otherwise(F.round(F.avg(c) * factor, places))
 
 
 def rounded_quotient(total: Column, n: Column, places: int, factor: int = 1) -> Column:
@@ -64,11 +75,12 @@ def exact_mean(col: str | Column, *, integral: bool = False) -> Column:
 
     Integers are summed as a long and divided once; doubles are summed as
     decimals and the quotient is taken to 18 places before it becomes the
-    nearest double.  Either way the result is independent of partitioning.
+    nearest double.  Either way the result is independent of partitioning,
+    unless doubles too large for a decimal call for a floating-point mean.
     """
     c = F.col(col) if isinstance(col, str) else col
     n = F.count(c)
     if integral:
         return F.when(n > 0, F.sum(c.cast(T.LongType())).cast(T.DoubleType()) / n)
-    total = _exact_sum(c, integral=False)
-    return F.when(n > 0, (total / n.cast(T.DecimalType(20, 0))).cast(T.DoubleType()))
+    total, complete = _decimal_sum(c)
+    return F.when(complete, (total / n.cast(T.DecimalType(20, 0))).cast(T.DoubleType())).otherwise(F.avg(c))

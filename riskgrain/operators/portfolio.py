@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskgrain.functions.measures import exact_mean, rounded_rate_pct
-from riskgrain.functions.values import band
+from riskgrain.functions.values import band, utc_date
 from riskgrain.operators.joins import lookup_join
 from riskgrain.operators.summary import with_position
 from riskgrain.schema import GOLD_COLUMNS, INTENTS, SEGMENT_KEYS
@@ -249,3 +249,31 @@ def rate_outliers(silver: DataFrame, key: str = "loan_grade", value: str = "loan
     return joined.where(
         F.col(value).isNotNull() & (F.col("grade_std") > 0) & (F.abs(dev) > F.lit(z_limit) * F.col("grade_std"))
     ).select("loan_id", key, value, "grade_mean", "grade_std", (dev / F.col("grade_std")).alias("z"))
+
+
+def branch_watchlist(silver: DataFrame, branches: DataFrame, days: int = 90, margin: float = 1.0, min_loans: int = 30) -> DataFrame:
+    """Branches with a default rate more than ``margin`` points above the portfolio's over the last ``days`` days.
+
+    The days end at the latest application.  Rates are unrounded percentages of the loans with a
+    known status; the portfolio's covers loans without a branch as well.  Only branches with at
+    least ``min_loans`` loans in that time are listed, the highest rate first.  The windows run over
+    one row per branch.
+    """
+    dated = silver.select("branch_id", "loan_status", utc_date("application_ts").alias("day"))
+    as_of = dated.select(F.max("day")).scalar()
+    per_branch = dated.where((F.col("day") > F.date_sub(as_of, days)) & (F.col("day") <= as_of)).groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("window_loans"), F.sum(F.col("loan_status").cast("long")).alias("window_defaults"),
+        F.count("loan_status").alias("_known"),
+    )
+    everything = Window.partitionBy()
+    rate = F.try_divide(100.0 * F.col("window_defaults"), F.col("_known"))
+    portfolio_rate = F.try_divide(100.0 * F.sum("window_defaults").over(everything), F.sum("_known").over(everything))
+    rated = per_branch.withColumns({"branch_rate_pct": rate, "portfolio_rate_pct": portfolio_rate})
+    rated = rated.withColumn("excess_pct", F.col("branch_rate_pct") - F.col("portfolio_rate_pct"))
+    listed = rated.where(F.col("branch_id").isNotNull() & (F.col("window_loans") >= min_loans) & (F.col("excess_pct") > margin))
+    ranked = listed.withColumn("watch_rank", F.row_number().over(Window.orderBy(F.desc("branch_rate_pct"), "branch_id")))
+    names = branches.select("branch_id", "branch_name", "region", "channel").dropDuplicates(["branch_id"])
+    return ranked.join(names, "branch_id", "left").select(
+        "branch_id", "branch_name", "region", "channel", as_of.alias("as_of"), "window_loans", "window_defaults",
+        "branch_rate_pct", "portfolio_rate_pct", "excess_pct", "watch_rank",
+    )

@@ -7,7 +7,8 @@
   rank error 1/accuracy;
 * heavy hitters: frequent-items sketches (``approx_top_k``), mergeable, at most
   ``capacity`` counters each;
-* sampling: independent Bernoulli draws per row, per stratum fraction.
+* sampling: independent draws per row, per stratum fraction, made by hashing
+  where the row is stored, so they do not depend on how the input is split.
 """
 
 from __future__ import annotations
@@ -56,15 +57,16 @@ def heavy_hitters(df: DataFrame, column: str, top: int = 10, capacity: int = 409
     )
 
 
-def stratified_sample(df: DataFrame, key: str, fraction: float, seed: int,
+def stratified_sample(df: DataFrame, key: str, fraction: float, seed: int, row_id: Sequence[str],
                       fractions: Mapping[str, float] | None = None) -> DataFrame:
     """Keep each row independently with its stratum's probability (``fraction`` by default).
 
-    Repeated rows get separate draws.  The draw is seeded, so the same input
-    read the same way gives the same sample.
+    ``row_id`` names columns that tell rows apart, such as a file's name and the row's number in
+    it, so that repeated rows get separate draws and the same input always gives the same sample.
     """
     p: Column = F.lit(fraction)
     if fractions:
         lookup = F.create_map(*[F.lit(x) for kv in fractions.items() for x in kv])
         p = F.coalesce(F.try_element_at(lookup, F.col(key)), F.lit(fraction))
-    return df.where(F.rand(seed) < p)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_id), 11) / F.lit(float(1 << 53))
+    return df.where(draw < p)

@@ -14,7 +14,7 @@ flood of changes never gathers them in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,3 +77,21 @@ def orphan_changes(updates: DataFrame, loans: DataFrame) -> DataFrame:
     """Distinct changes whose loan_id appears in no loan record (anti join on loan_id)."""
     known = loans.select("loan_id").distinct()
     return distinct_changes(updates).join(known, "loan_id", "left_anti").select(*UPDATE_COLUMNS)
+
+
+def status_moves(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """How often loans moved from one status to another through servicing changes, per grade.
+
+    ``loans`` has one row per loan with the status it starts from.  Changes count in the order in
+    which they took effect, whatever their arrival; one that repeats the current status is no move.
+    ``share_of_inflow`` is the share of all moves into the same status.
+    """
+    sets_status = F.col("kind").isin("STATUS", "CORRECTION") & F.col("new_status").isNotNull()
+    changes = typed_changes(updates).where(sets_status).select("loan_id", "event_ts", "update_id", "new_status")
+    steps = changes.join(loans.select("loan_id", "loan_grade", "loan_status"), "loan_id")
+    before = F.lag("new_status").over(Window.partitionBy("loan_id").orderBy("event_ts", "update_id"))
+    steps = steps.select("loan_id", "loan_grade", F.coalesce(before, "loan_status").alias("from_status"), F.col("new_status").alias("to_status"))
+    moves = steps.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    per_loan = moves.groupBy("loan_grade", "from_status", "to_status", "loan_id").agg(F.count(F.lit(1)).alias("moves"))
+    matrix = per_loan.groupBy("loan_grade", "from_status", "to_status").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("loans"))
+    return matrix.withColumn("share_of_inflow", F.col("moves") / F.sum("moves").over(Window.partitionBy("to_status")))

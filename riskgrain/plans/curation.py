@@ -202,3 +202,8 @@ def rate_change_impact(spark: SparkSession, base: str) -> DataFrame:
         "default_rate_landed", "default_rate_current",
         (F.col("default_rate_current") - F.col("default_rate_landed")).alias("default_rate_delta"),
     )
+
+
+def status_transition_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Moves of loans between status values through servicing changes, per grade."""
+    return updates.status_moves(latest_loans(spark, base), tables.status_updates(spark, base))

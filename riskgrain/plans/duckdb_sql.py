@@ -661,3 +661,37 @@ DERIVE_PAID_SQL = (f"{_GOLD_CTE} SELECT loan_grade, risk_bucket, loan_intent, {'
 
 FLAG_HIGH_DEFAULT_SQL = (f"{_GOLD_CTE} SELECT loan_grade, risk_bucket, loan_intent, {', '.join(_SEGMENT_MEASURES)}, "
                          f"paid_loans, high_default_flag FROM gold")
+
+BRANCH_WATCHLIST_SQL = f"""{_SILVER_CTE}, w AS (
+    SELECT * FROM (SELECT *, application_ts::DATE AS day, max(application_ts::DATE) OVER () AS as_of FROM silver)
+    WHERE day BETWEEN as_of - 89 AND as_of
+), p AS (SELECT 100.0::DOUBLE * sum(loan_status) / count(loan_status) AS portfolio_rate_pct FROM w),
+b AS (
+    SELECT branch_id, any_value(as_of) AS as_of, count(*)::BIGINT AS window_loans, sum(loan_status)::BIGINT AS window_defaults,
+           100.0::DOUBLE * sum(loan_status) / nullif(count(loan_status), 0) AS branch_rate_pct
+    FROM w WHERE branch_id IS NOT NULL GROUP BY branch_id
+), names AS (SELECT branch_id, any_value(branch_name) AS branch_name, any_value(region) AS region, any_value(channel) AS channel
+             FROM branches GROUP BY branch_id)
+SELECT b.branch_id, branch_name, region, channel, as_of, window_loans, window_defaults, branch_rate_pct, portfolio_rate_pct,
+       branch_rate_pct - portfolio_rate_pct AS excess_pct,
+       row_number() OVER (ORDER BY branch_rate_pct DESC, b.branch_id)::INTEGER AS watch_rank
+FROM b CROSS JOIN p LEFT JOIN names ON names.branch_id = b.branch_id
+WHERE window_loans >= 30 AND branch_rate_pct - portfolio_rate_pct > 1
+"""
+
+STATUS_TRANSITION_MATRIX_SQL = f"""
+WITH loans AS ({LATEST_LOANS_SQL}), changes AS (
+    SELECT update_id, any_value(loan_id) AS loan_id, any_value(event_ts) AS event_ts,
+           any_value(upper(trim(change_type, E' \\t\\r\\n'))) AS kind, any_value(new_status) AS new_status
+    FROM loan_status_updates GROUP BY update_id
+), steps AS (
+    SELECT c.loan_id, l.loan_grade, c.new_status AS to_status,
+           coalesce(lag(c.new_status) OVER (PARTITION BY c.loan_id ORDER BY c.event_ts, c.update_id), l.loan_status) AS from_status
+    FROM changes c JOIN loans l ON l.loan_id = c.loan_id
+    WHERE c.kind IN ('STATUS', 'CORRECTION') AND c.new_status IS NOT NULL
+), m AS (
+    SELECT loan_grade, from_status, to_status, count(*)::BIGINT AS moves, count(DISTINCT loan_id)::BIGINT AS loans
+    FROM steps WHERE from_status IS DISTINCT FROM to_status GROUP BY ALL
+)
+SELECT *, moves::DOUBLE / sum(moves) OVER (PARTITION BY to_status) AS share_of_inflow FROM m
+"""

@@ -53,7 +53,7 @@ def build_silver(raw: DataFrame, silver_path: str, counted: bool = True) -> dict
     Both counts come from Parquet metadata: the raw table's and the written layer's.
     """
     raw_rows = raw.count() if counted else None
-    write_layer(clean_loans(raw), silver_path, by="loan_grade")
+    write_layer(clean_loans(raw), silver_path, by="loan_grade", balance=True)
     if not counted:
         return {}
     return {"raw": raw_rows, "cleaned": read_silver(raw.sparkSession, silver_path).count()}

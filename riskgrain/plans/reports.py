@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrain.operators import portfolio, reporting, sketches, timeseries
+from riskgrain.operators.cleaning import clean_loans
 from riskgrain.operators.summary import ranked_gold
 from riskgrain.plans import layers
 from riskgrain.plans.curation import latest_loans
 from riskgrain.plans.jobs import gold_of, refresh_layers, silver_of
-from riskgrain.schema import GOLD_COLUMNS, SEGMENT_KEYS
+from riskgrain.schema import GOLD_COLUMNS, SEGMENT_KEYS, SILVER_COLUMNS
 from riskgrain.sources import tables
 from riskgrain.sources.lake import new_lake, write_layer
 
@@ -183,4 +184,11 @@ SAMPLE_SEED = 20240701
 
 def stratified_sample_by_grade(spark: SparkSession, base: str) -> DataFrame:
     """A reproducible 10% sample of silver drawn within each grade."""
-    return sketches.stratified_sample(silver_of(spark, base), "loan_grade", 0.1, SAMPLE_SEED)
+    row_id = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    silver = clean_loans(tables.read_table(spark, base, "loan_records").withColumns(row_id))
+    return sketches.stratified_sample(silver, "loan_grade", 0.1, SAMPLE_SEED, list(row_id)).select(*SILVER_COLUMNS)
+
+
+def branch_watchlist(spark: SparkSession, base: str) -> DataFrame:
+    """Branches whose default rate of the last 90 days is more than a point above the portfolio's, on 30 loans or more."""
+    return portfolio.branch_watchlist(silver_of(spark, base), tables.branches(spark, base))

@@ -11,7 +11,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -109,22 +111,23 @@ def scan_layer(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df.select(*columns) if columns else df
 
 
+#: How exports are written and read: values keep their spaces, and quotes inside a value are doubled.
+EXPORT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+#: Stands for a quoted empty field while an export is read, to tell it from a missing value.
+EMPTY_FIELD = "\u0000"
+
+
 def export_csv(df: DataFrame, path: str, order=None) -> None:
     """Replace ``path`` with a single headered CSV part file.
 
     Only for report-sized frames (gold): all rows go through one task.  NULLs
-    are written as empty fields and values keep their leading and trailing
-    spaces (Spark's CSV writer trims them unless told not to).  ``order`` fixes
-    the order of the data lines.
+    are written as empty fields and empty strings as ``""``.  ``order`` fixes the
+    order of the data lines.
     """
     single = df.coalesce(1)
     if order:
         single = single.sortWithinPartitions(*order)
-    (
-        single.write.mode("overwrite").option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    single.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
@@ -132,16 +135,27 @@ def scan_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
 
     Inference costs an extra pass and one bad cell turns a column into strings;
     for landed loan data prefer ``infer=False`` and ``standardize_types``.
+    Files whose headers differ raise an error instead of mixing up columns.
     """
-    return spark.read.option("header", True).option("inferSchema", infer).csv(path)
+    return spark.read.option("header", True).option("inferSchema", infer).option("enforceSchema", False).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (
-        spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """An export read back with ``schema``; line breaks inside values and empty strings are as they were."""
+    options = EXPORT_OPTIONS | {"enforceSchema": False, "multiLine": True, "emptyValue": EMPTY_FIELD}
+    df = spark.read.schema(schema).options(**options).csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_FIELD, "").otherwise(F.col(c)) for c in texts})
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet layer, or no rows if nothing has been written there; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def land_table(spark: SparkSession, src: str, dst: str) -> DataFrame:

@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from riskgrain.functions import measures
 from riskgrain.operators import dedupe, sketches, updates
 from riskgrain.plans import curation, reports
 from riskgrain.sources.tables import loan_records, status_updates
@@ -116,6 +117,21 @@ def test_heavy_hitters_with_tiny_capacity(spark):
     assert 7 in top and abs(top[7] - 300) <= len(values) / 4
 
 
+def test_means_of_values_too_large_for_decimals(spark):
+    df = spark.createDataFrame([(1e25,), (3e25,), (None,)], "v double")
+    got = df.select(measures.rounded_mean("v", 2, integral=False), measures.exact_mean("v")).first()
+    assert tuple(got) == (2e25, 2e25)
+
+
+def test_sample_does_not_depend_on_the_split_size(spark, sf01):
+    sizes = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        sizes.append(sorted(map(repr, reports.stratified_sample_by_grade(spark, sf01).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sizes[0] == sizes[1]
+
+
 def test_stratified_sample_is_reproducible_and_in_bounds(spark, sf01):
     a = sorted(map(repr, reports.stratified_sample_by_grade(spark, sf01).collect()))
     b = sorted(map(repr, reports.stratified_sample_by_grade(spark, sf01).collect()))

@@ -56,6 +56,8 @@ CASES = [
     ("gold_reporting_table", reports.gold_reporting_table, R.GOLD_REPORTING_TABLE_SQL),
     ("information_value_by_feature", models.information_value_by_feature, R.INFORMATION_VALUE_BY_FEATURE_SQL),
     ("rate_imputation_quality", models.rate_imputation_quality, R.RATE_IMPUTATION_QUALITY_SQL),
+    ("branch_watchlist", reports.branch_watchlist, R.BRANCH_WATCHLIST_SQL),
+    ("status_transition_matrix", curation.status_transition_matrix, R.STATUS_TRANSITION_MATRIX_SQL),
     ("project_gold", steps.project_gold, R.PROJECT_GOLD_SQL),
     ("derive_paid", steps.derive_paid, R.DERIVE_PAID_SQL),
     ("flag_high_default", steps.flag_high_default, R.FLAG_HIGH_DEFAULT_SQL),

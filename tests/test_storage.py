@@ -9,9 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskgrain.plans import layers
+from riskgrain.__main__ import main
+from riskgrain.functions.values import utc_timestamp
+from riskgrain.operators.cleaning import clean_loans
+from riskgrain.plans import incremental, layers
+from riskgrain.schema import SILVER_COLUMNS
 from riskgrain.sources import feed, lake
 from riskgrain.sources.tables import loan_records
+from tests.conftest import normalized
 
 
 @pytest.fixture()
@@ -86,3 +91,50 @@ def test_standardize_types_by_name(spark, folder):
     assert (rows[1].loan_int_rate, rows[1].person_age) == (12.5, 30)
     inferred = lake.scan_csv(spark, path)
     assert isinstance(inferred.schema["loan_int_rate"].dataType, T.DoubleType)
+
+
+def test_export_keeps_empty_strings_quotes_and_line_breaks(spark, folder):
+    # Made-up values that a CSV file must quote.
+    rows = [(1, ""), (2, None), (3, "two\nlines"), (4, 'a "quoted" word, and a comma'), (5, " spaces "), (6, "back\\slash")]
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("value", T.StringType())])
+    path = os.path.join(folder, "export")
+    lake.export_csv(spark.createDataFrame(rows, schema), path, order=["id"])
+    assert sorted(map(tuple, lake.read_export(spark, path, schema).collect())) == rows
+
+
+def test_refresh_from_csv_files_by_command(spark, folder):
+    # Made-up loans in two files without branch, time and notes.
+    header = "person_age,person_income,loan_grade,loan_intent,loan_amnt,loan_int_rate,loan_status,loan_percent_income,person_emp_length"
+    source = os.path.join(folder, "csv")
+    os.makedirs(source)
+    for name, lines in (("a", ["30,1000,A,MEDICAL,100,10.5,0,0.1,2", "40,2000,A,MEDICAL,300,,1,0.1,"]), ("b", ["17,1,B,MEDICAL,5,1,0,0.1,1"])):
+        with open(os.path.join(source, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join([header, *lines]) + "\n")
+    root = lake.Lake(os.path.join(folder, "lake"))
+    main([source, root.root])
+    gold = layers.read_exported(spark, root.export).collect()
+    assert [(r.loan_grade, r.total_loans, r.total_loan_amount, r.avg_interest_rate) for r in gold] == [("A", 2, 400, 10.5)]
+
+
+def test_stopped_refresh_is_run_again(spark, sf001, folder, monkeypatch):
+    loans, root = loan_records(spark, sf001), lake.Lake(folder)
+    early = loans.where(F.col("ingested_at") < utc_timestamp("2024-07-01 00:00:00"))
+    incremental.refresh_silver(spark, early, root)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental, "_commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.refresh_silver(spark, loans, root)
+    assert incremental.read_silver(spark, root).count() == clean_loans(early).count()
+    assert incremental.refresh_silver(spark, loans, root)["run"] == 1
+    assert normalized(incremental.read_silver(spark, root).collect()) == normalized(clean_loans(loans).select(*SILVER_COLUMNS).collect())
+    scan = incremental.new_rows(spark, loans, root, 2)
+    assert scan.count() == 0
+
+
+def test_only_missing_folders_read_as_empty(spark, folder):
+    assert lake.read_or_empty(spark, os.path.join(folder, "none"), layers.GOLD_SCHEMA).count() == 0
+    path = os.path.join(folder, "broken.parquet")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("not a Parquet file")
+    with pytest.raises(Exception, match="broken.parquet"):
+        lake.read_or_empty(spark, path, layers.GOLD_SCHEMA).collect()
