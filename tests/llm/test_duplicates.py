@@ -152,6 +152,35 @@ def test_repeated_lines_go_from_later_documents(table):
     assert lines.remove_repeated_lines(table([], SCHEMA)).count() == 0
 
 
+def lines_by_force(docs: list[tuple[int, str]]) -> dict[int, str]:
+    """The texts without the lines of neighbour pairs that also stand earlier."""
+    first, kept = {}, {}
+    for doc, text in sorted(docs):
+        rows = text.split("\n")
+        gone = set()
+        for i, pair in enumerate(zip(rows, rows[1:])):
+            at = first.setdefault(pair, (doc, i))
+            if at[0] != doc or i > at[1] + 1:
+                gone |= {i, i + 1}
+        kept[doc] = "\n".join(x for i, x in enumerate(rows) if i not in gone)
+    return kept
+
+
+def test_shared_runs_go_from_end_to_end(table):
+    rng = random.Random(9)
+    line = lambda: " ".join(prose(rng, 6))
+    shared = [[line() for _ in range(n)] for n in (2, 2, 3, 5, 9, 30)]
+    own = {i: [line() for _ in range(6)] for i in range(60)}
+    docs = [(i, "\n".join(own[i][:3] + shared[i % 6] + own[i][3:])) for i in range(60)]
+    got = {r.doc_id: r for r in lines.remove_repeated_lines(table(docs, SCHEMA)).collect()}
+    assert all(got[i].text == ("\n".join(own[i]) if i > 5 else docs[i][1]) for i in range(60))
+    assert all(got[i].lines_removed == (len(shared[i % 6]) if i > 5 else 0) for i in range(60))
+
+    few = [(i, "\n".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(1, 12)))) for i in range(60)] + [(70, "\n".join("zzzzzyxyxyx")), (71, "z\nz")]
+    for divisor in (1, 3, 100):
+        assert {r.doc_id: r.text for r in lines.remove_repeated_lines(table(few, SCHEMA), divisor=divisor).collect()} == lines_by_force(few)
+
+
 def test_prefix_hashes_answer_spans():
     rng = random.Random(6)
     text = "".join(rng.choices("abé𝄞", k=500))
