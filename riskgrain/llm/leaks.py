@@ -16,7 +16,7 @@ from riskgrain.llm.storage import NO_ID, keyed, saved, text_or_empty
 
 UNITS = "mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hrs day days week weeks month months year years km/h mph w kw kwh v a hz khz mhz ghz kb mb gb tb usd eur gbp dollars euros pounds cents percent degrees"
 _UNIT = "(?:" + "|".join(sorted(UNITS.split(), key=lambda u: (-len(u), u))) + "|[%°$€£])"
-#: What stands for what, applied in this order. None of them joins or parts words, so a word keeps its number.
+#: What stands for what, applied in this order. None of them joins or parts words, but the last leaves nothing of a lone dash.
 FORMS = (
     (r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}[\p{L}'’-]*", "\u0001"),
     (r"[$€£]?\d[\d.,:/]*", "\u0002"),
@@ -26,11 +26,22 @@ FORMS = (
 SLOT = "[\u0001-\u0003]"
 
 
-def template(text: Column) -> Column:
-    """The words of a text's template form; name, number and unit are the characters 1, 2 and 3."""
+def forms(text: Column) -> Column:
+    """What stands for each word of a text, with nothing for words of punctuation only and between white space."""
     for pattern, form in FORMS:
         text = F.regexp_replace(text, pattern, form)
-    return F.split(F.lower(text), r"\s+")
+    return F.split(F.lower(text), r"\s")
+
+
+def template(text: Column) -> Column:
+    """The words of a text's template form; name, number and unit are the characters 1, 2 and 3."""
+    return F.array_remove(forms(text), "")
+
+
+def template_words(text: Column) -> Column:
+    """(word, form) for each word of ``template``: the word as it is in the text, and what stands for it."""
+    both = F.zip_with(F.split(text, r"\s"), forms(text), lambda word, form: F.struct(word.alias("word"), form.alias("form")))
+    return F.filter(both, lambda w: w["form"] != "")
 
 
 def windows(words: Column, size: int) -> Column:
@@ -43,9 +54,9 @@ def questions(benchmark: DataFrame, item_col: str, text_col: str, size: int, lit
     """The benchmark's items, and their windows with at least ``literals`` words that are not placeholders."""
     text = F.trim(text_or_empty(text_col))
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), text.alias("text")).where("item is not null").distinct()
-    items = items.select("item", F.split("text", r"\s+").alias("item_words"), template(F.col("text")).alias("item_template"), F.xxhash64("text").alias("variant"))
+    items = items.select("item", template_words(F.col("text")).alias("item_words"), template(F.col("text")).alias("item_template"), F.xxhash64("text").alias("variant"))
     cut = items.select("item", "variant", "item_template", F.posexplode(windows(F.col("item_template"), size)).alias("at", "window"))
-    plain = F.size(F.filter(F.slice("item_template", F.col("at") + 1, size), lambda w: (w != "") & ~w.rlike(SLOT)))
+    plain = F.size(F.filter(F.slice("item_template", F.col("at") + 1, size), lambda w: ~w.rlike(SLOT)))
     found = saved(cut.where(plain >= literals).select("item", "variant", "at", "window"), "questions")
     return items, found
 
@@ -74,16 +85,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     slotted = items.where(F.exists("item_template", lambda w: w.rlike(SLOT)))
     sure = held.join(slotted, ["item", "variant"], "left_anti").select("_id", "_h", "item")
     there = rows.join(held.join(slotted, ["item", "variant"]), ["_id", "_h"])
-    there = there.select("_id", "_h", "item", "shift", "item_words", "item_template", F.split("_text", r"\s+").alias("own"), template(F.col("_text")).alias("words"))
+    there = there.select("_id", "_h", "item", "shift", "item_words", template_words(F.col("_text")).alias("own"))
 
     def value(w: Column) -> Column:
         return F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
 
-    def slot(form: Column, i: Column) -> Column:
-        same = form.rlike(SLOT) & (F.get("words", i + F.col("shift")) == form)
-        return F.when(same, F.struct(value(F.get("item_words", i)).alias("old"), value(F.get("own", i + F.col("shift"))).alias("new")))
+    def slot(asked: Column, own: Column) -> Column:
+        same = asked["form"].rlike(SLOT) & (own["form"] == asked["form"])
+        return F.when(same, F.struct(value(asked["word"]).alias("old"), value(own["word"]).alias("new")))
 
-    pairs = there.select("_id", "_h", "item", F.array_distinct(F.filter(F.transform("item_template", slot), lambda p: p.isNotNull())).alias("pairs"))
+    # The two lists side by side; the shift is negative if the document lacks the item's first words.
+    asked_from, own_from = (F.slice(c, F.greatest(F.lit(1), 1 + by), F.size("item_words")) for c, by in (("item_words", -F.col("shift")), ("own", F.col("shift"))))
+    slots = F.filter(F.zip_with(asked_from, own_from, slot), lambda p: p.isNotNull())
+    pairs = there.select("_id", "_h", "item", F.array_distinct(slots).alias("pairs"))
     one_to_one = (F.size("pairs") == F.size(F.array_distinct("pairs.old"))) & (F.size("pairs") == F.size(F.array_distinct("pairs.new")))
     return sure.union(pairs.where(one_to_one).select("_id", "_h", "item")).distinct()
 

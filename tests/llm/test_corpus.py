@@ -135,6 +135,17 @@ def test_leaks_with_other_values(spark, table):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5, 6, 7]
 
 
+def found_in(spark, table, text: str, question: str) -> bool:
+    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return leaks.leak_report(table([(1, text)], "doc_id long, text string"), bench).first().contaminated
+
+
+def test_lone_punctuation_moves_no_values(spark, table):
+    dashed = QUESTION.replace(" and then", " - and = then")
+    for text in (f" farms - and more  & more {QUESTION}", f"farms\n\n- {dashed}", dashed):
+        assert found_in(spark, table, text, QUESTION) and found_in(spark, table, text, dashed)
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schema = json.dumps({"type": "object", "required": ["n"], "properties": {"n": {"type": "integer", "maximum": 9}}, "additionalProperties": False})
     calls = [("c", "b", 1, "f", '{"n": 1}', "a"), ("c", "a", 2, "f", '{ "n":2.5}', None), ("c", "d", 0, "f", '{"n":3,"m":1}', "b"), ("c", "x", 5, "f", '{"n":3}', "y"), ("c", "y", 6, "f", '{"n":3}', "x"),
