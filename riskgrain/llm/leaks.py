@@ -3,8 +3,8 @@
 Texts are brought to a template form: lower-case words without punctuation, with placeholders for
 numbers, names and units. Windows of the benchmark's templates are looked up among those of the
 documents. Where enough of a question lines up, the values behind the placeholders are compared: a
-question with new values uses each new value in the place of one old value. All steps are Spark's
-own functions.
+question with new values has the same new value wherever it had the same old one. All steps are
+Spark's own functions.
 """
 
 from __future__ import annotations
@@ -98,8 +98,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     asked_from, own_from = (F.slice(c, F.greatest(F.lit(1), 1 + by), F.size("item_words")) for c, by in (("item_words", -F.col("shift")), ("own", F.col("shift"))))
     slots = F.filter(F.zip_with(asked_from, own_from, slot), lambda p: p.isNotNull())
     pairs = there.select("_id", "_h", "item", F.array_distinct(slots).alias("pairs"))
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct("pairs.old"))) & (F.size("pairs") == F.size(F.array_distinct("pairs.new")))
-    return sure.union(pairs.where(one_to_one).select("_id", "_h", "item")).distinct()
+    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.old"))
+    return sure.union(pairs.where(consistent).select("_id", "_h", "item")).distinct()
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

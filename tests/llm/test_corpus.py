@@ -146,6 +146,12 @@ def test_lone_punctuation_moves_no_values(spark, table):
         assert found_in(spark, table, text, QUESTION) and found_in(spark, table, text, dashed)
 
 
+def test_different_values_may_become_the_same(spark, table):
+    question = "A train goes {} km in {} hours and then {} km in {} hours, so how fast is it on the whole way?"
+    assert found_in(spark, table, question.format(80, 4, 80, 2), question.format(60, 2, 90, 3))
+    assert not found_in(spark, table, question.format(80, 4, 70, 2), question.format(60, 2, 60, 3))
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schema = json.dumps({"type": "object", "required": ["n"], "properties": {"n": {"type": "integer", "maximum": 9}}, "additionalProperties": False})
     calls = [("c", "b", 1, "f", '{"n": 1}', "a"), ("c", "a", 2, "f", '{ "n":2.5}', None), ("c", "d", 0, "f", '{"n":3,"m":1}', "b"), ("c", "x", 5, "f", '{"n":3}', "y"), ("c", "y", 6, "f", '{"n":3}', "x"),
