@@ -24,6 +24,7 @@ FORMS = (
     (r"[^\p{L}\p{N}\s\u0001-\u0003]+", ""),
 )
 SLOT = "[\u0001-\u0003]"
+AROUND = r"""^["'“”„‘’«»(\[{¿¡]+|["'“”„‘’«»)\]}.,;:!?…]+$"""
 
 
 def forms(text: Column) -> Column:
@@ -50,30 +51,49 @@ def windows(words: Column, size: int) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
 
 
+def plain_words(text: Column) -> Column:
+    """The lower-case words of a text without the quotes, brackets and stops around them; signs that stand alone stay."""
+    return F.array_remove(F.transform(F.split(F.lower(text), r"\s"), lambda w: F.regexp_replace(w, AROUND, "")), "")
+
+
 def questions(benchmark: DataFrame, item_col: str, text_col: str, size: int, literals: int) -> tuple[DataFrame, DataFrame]:
     """The benchmark's items, and their windows with at least ``literals`` words that are not placeholders."""
     text = F.trim(text_or_empty(text_col))
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), text.alias("text")).where("item is not null").distinct()
-    items = items.select("item", template_words(F.col("text")).alias("item_words"), template(F.col("text")).alias("item_template"), F.xxhash64("text").alias("variant"))
+    items = items.select("item", template_words(F.col("text")).alias("item_words"), template(F.col("text")).alias("item_template"), F.xxhash64("text").alias("variant"), plain_words(F.col("text")).alias("plain"))
     cut = items.select("item", "variant", "item_template", F.posexplode(windows(F.col("item_template"), size)).alias("at", "window"))
     plain = F.size(F.filter(F.slice("item_template", F.col("at") + 1, size), lambda w: ~w.rlike(SLOT)))
     found = saved(cut.where(plain >= literals).select("item", "variant", "at", "window"), "questions")
     return items, found
 
 
+def short_leaks(rows: DataFrame, items: DataFrame, asked: DataFrame) -> DataFrame:
+    """(_id, _h, item) for the items that have none of the windows ``asked`` for and stand in a text word for word."""
+    short = items.join(asked.select("item", "variant").distinct(), ["item", "variant"], "left_anti").where(F.size("plain") > 0)
+    short = saved(short.select("item", F.size("plain").alias("n"), F.xxhash64("plain").alias("window")), "short-questions")
+    sizes = [r.n for r in short.select("n").distinct().collect()]
+    if not sizes:
+        return items.where("false").select(F.col("item").alias("_id"), F.col("item").alias("_h"), "item")
+    words = rows.select("_id", "_h", plain_words(F.col("_text")).alias("words"))
+    own = F.array(*(F.struct(F.lit(n).alias("n"), F.array_distinct(windows(F.col("words"), n)).alias("windows")) for n in sizes))
+    cut = words.select("_id", "_h", F.inline(own)).select("_id", "_h", "n", F.explode("windows").alias("window"))
+    return cut.join(short, ["n", "window"]).select("_id", "_h", "item")
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
           size: int = 8, literals: int = 5, share: float = 0.5, broadcast_rows: int = 1_000_000) -> DataFrame:
     """(_id, _h, item) for every document and benchmark item that it holds.
 
     An item is held if ``share`` of its windows of ``size`` words stand in the document at the same
     distance from each other, and the values of its slots there are consistent. Items with fewer
-    words than a window, or with too few words that are not placeholders, are not looked for. The
-    benchmark's windows are sent to all tasks if there are at most ``broadcast_rows`` of them, about
+    words than a window, or with too few words that are not placeholders, are held if they stand in
+    the document word for word. The benchmark's windows are sent to all tasks if there are at most ``broadcast_rows`` of them, about
     50 bytes each; otherwise both sides are shuffled.
     """
     text = text_or_empty(text_col)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("_id"), F.xxhash64(text).alias("_h"), text.alias("_text"))
     items, asked = questions(benchmark, item_col, item_text_col, size, literals)
+    short = short_leaks(rows, items, asked)
     wanted = asked.groupBy("item", "variant").agg(F.count("*").alias("windows"))
     asked = F.broadcast(asked) if asked.count() <= broadcast_rows else asked
 
@@ -99,7 +119,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     slots = F.filter(F.zip_with(asked_from, own_from, slot), lambda p: p.isNotNull())
     pairs = there.select("_id", "_h", "item", F.array_distinct(slots).alias("pairs"))
     consistent = F.size("pairs") == F.size(F.array_distinct("pairs.old"))
-    return sure.union(pairs.where(consistent).select("_id", "_h", "item")).distinct()
+    return sure.union(pairs.where(consistent).select("_id", "_h", "item")).union(short).distinct()
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -152,6 +152,13 @@ def test_different_values_may_become_the_same(spark, table):
     assert not found_in(spark, table, question.format(80, 4, 70, 2), question.format(60, 2, 60, 3))
 
 
+def test_short_questions_are_found_word_for_word(spark, table):
+    bench = spark.createDataFrame([(1, "What is the capital city of Australia?"), (2, "15 * 7 + 12 - 4 / 2"), (3, "?")], "item_id long, text string")
+    rows = [(1, "So:\n\"what is  the capital city of Australia\", they ask"), (2, "(15 * 7 + 12 - 4 / 2) is 115"), (3, "What is the capital city of Austria? 15 * 7 - 12 + 4 / 2"), (4, "?")]
+    got = {r.doc_id: r["items"] for r in leaks.leak_report(table(rows, "doc_id long, text string"), bench).collect()}
+    assert got == {1: [1], 2: [2], 3: [], 4: []}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schema = json.dumps({"type": "object", "required": ["n"], "properties": {"n": {"type": "integer", "maximum": 9}}, "additionalProperties": False})
     calls = [("c", "b", 1, "f", '{"n": 1}', "a"), ("c", "a", 2, "f", '{ "n":2.5}', None), ("c", "d", 0, "f", '{"n":3,"m":1}', "b"), ("c", "x", 5, "f", '{"n":3}', "y"), ("c", "y", 6, "f", '{"n":3}', "x"),
