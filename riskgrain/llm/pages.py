@@ -42,6 +42,7 @@ ASIDE_NAMES = re.compile(
     re.I,
 )
 CONTENT = frozenset(("article", "main"))
+HEADING = re.compile(r">h[1-6](?=[.>]|\Z)")
 
 
 def blocks(html: str) -> Iterator[tuple[str, str, bool, bool]]:
@@ -109,7 +110,10 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
 
 
 def templates(pages: DataFrame, share: float = 0.9, least_pages: int = 20) -> DataFrame:
-    """(host, template): the tokens of each host's template, from (id, host, html) of all its pages.
+    """(host, template): the tokens of each host's template, from (host, html) of all its pages.
+
+    Pages of a host that are the same but for their tags count as one: what copies share is not the
+    host's. Headings in an article are the article's, also where every article has them.
 
     A token's occurrence vector is how often it stands on each page; its digest is combined page by
     page, so a host with very many pages is summed up before it is shuffled. Tokens of a host with
@@ -118,17 +122,24 @@ def templates(pages: DataFrame, share: float = 0.9, least_pages: int = 20) -> Da
     those of an average page. Only texts that such a class frames with tags are the host's own.
     """
 
+    pages = pages.select("host", F.xxhash64(F.regexp_replace("html", "<[^>]*>", "")).alias("page"), "html")
+    copied = saved(pages.groupBy("host", "page").agg(F.count("*").alias("copies")).where("copies > 1").select("host", "page", F.lit(True).alias("copied")), "copied-pages")
+    pages = pages.join(copied, ["host", "page"], "left").select("page", F.coalesce("copied", F.lit(False)).alias("copied"), "host", "html")
+
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for page, host, html in rows.itertuples(index=False):
-                counts = Counter((token(path, text), bool(text)) for path, text, _, _ in blocks(html))
-                out.append((host, 0, False, page, 1))
-                out += ((host, t, is_text, page, n) for (t, is_text), n in counts.items())
-            yield pd.DataFrame(out, columns=["host", "token", "is_text", "page", "n"])
-
-    found = pages.mapInPandas(tokens, "host string, token long, is_text boolean, page long, n long")
-    vectors = found.groupBy("host", "token", "is_text").agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"))
+            for page, copied, host, html in rows.itertuples(index=False):
+                counts = Counter((token(path, text), bool(text)) for path, text, inside, _ in blocks(html) if not (text and inside and HEADING.search(path)))
+                out.append((host, 0, False, page, copied, 1))
+                out += ((host, t, is_text, page, copied, n) for (t, is_text), n in counts.items())
+            yield pd.DataFrame(out, columns=["host", "token", "is_text", "page", "copied", "n"])
+
+    found = pages.mapInPandas(tokens, "host string, token long, is_text boolean, page long, copied boolean, n long")
+    # Pages without copies are summed up at once, the others after one of each is left.
+    mark, single = F.xxhash64("page", "n"), F.col("copy").isNull()
+    found = found.groupBy("host", "token", "is_text", F.when(F.col("copied"), F.col("page")).alias("copy")).agg(F.count("*").alias("rows"), F.bit_xor(mark).alias("all"), F.max(mark).alias("one"))
+    vectors = found.groupBy("host", "token", "is_text").agg(F.sum(F.when(single, F.col("rows")).otherwise(1)).alias("pages"), F.bit_xor(F.when(single, F.col("all")).otherwise(F.col("one"))).alias("vector"))
     vectors = vectors.where(F.col("pages") >= least_pages)
     total = vectors.where("token = 0").select("host", F.col("pages").alias("all_pages"))
     classes = vectors.join(total, "host").where(F.col("pages") >= share * F.col("all_pages"))
@@ -147,7 +158,7 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), text_or_empty(html_col).alias("html"))
     rows = rows.withColumn("host", F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)))
-    found = saved(templates(rows.select(F.xxhash64("page_id", "url").alias("id"), "host", "html")), "templates")
+    found = saved(templates(rows.select("host", "html")), "templates")
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

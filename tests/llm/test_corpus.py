@@ -118,6 +118,15 @@ def test_template_texts_are_the_hosts(table):
     assert (got[100].text, got[101].text, got[101].n_chars, got[None].text) == ("This notice stands on every page.", "", 0, "x")
 
 
+def test_copies_and_common_headings_are_no_template(table):
+    copy = "<html><head><link rel='canonical' href='/%d'></head><article><h1>One page</h1><p>Under many urls.</p></article>"
+    rows = [(i, f"http://copies.example/{i}", copy % (i % 30)) for i in range(60)]
+    rows += [(100 + i, f"http://cook.example/{i}", f"<article><h1>Dish {i}</h1><h2 class='x'><b>Ingredients</b></h2><p>Salt {i}</p><p>Printed from our kitchen</p></article>") for i in range(30)]
+    got = {r.page_id: r.text for r in pages.extract(table(rows, PAGES)).collect()}
+    assert all(got[i] == "One page\nUnder many urls." for i in range(60))
+    assert all(got[100 + i] == f"Dish {i}\nIngredients\nSalt {i}" for i in range(30))
+
+
 QUESTION = "A farmer named Maria sells 12 eggs and then buys 12 kg of flour for her oldest friend Maria in the village."
 
 
