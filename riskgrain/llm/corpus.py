@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskgrain.llm import leaks, lines, packing, pages, quality, simhash, spans, substrings, warc
+from riskgrain.llm import byte_tokens, leaks, lines, packing, pages, phrases, quality, search, simhash, spans, substrings, warc
 from riskgrain.sources.tables import read_table
 
 #: The end-of-document id of training sequences, and the tokenizer's file in the folder TOKENIZER_DIR names.
@@ -61,3 +61,18 @@ def compare_edited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page."""
     return pages.extract(read_table(spark, tables_dir, "pages"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many byte-level tokens each document has, and digests of their ids and of the text decoded from them."""
+    return byte_tokens.token_report(read_table(spark, tables_dir, "documents"), byte_tokens.ranks_file())
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
