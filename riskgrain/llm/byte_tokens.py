@@ -165,7 +165,7 @@ class ByteBpe:
         self.lengths = np.array([len(t) for t in tokens])
         self.places = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(tokens), np.uint8)
-        self.known = Recent(self.merged, 600_000)
+        self.known = Recent(self.merged, 200_000)
 
     def merged(self, piece: bytes) -> bytes:
         """The ids of a slice: the adjacent pair of least rank is merged, the leftmost of equals, while there is one."""
@@ -236,7 +236,7 @@ def _groups(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
-def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", chars: int = 1 << 20) -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", chars: int = 1 << 19) -> DataFrame:
     """(doc_id long, ids array<int>, ends array<int>) for every row of ``docs``.
 
     ``ends`` holds the byte of the text at which each token ends, so that a run of tokens can be
