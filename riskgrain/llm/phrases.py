@@ -3,7 +3,7 @@
 A stripe belongs to a prefix, the words a phrase starts with, and counts the words that come next.
 Stripes are made for the documents of a task at a time and merged word by word, so the many words that can
 follow a frequent prefix are not gathered anywhere. A phrase can only be frequent if its parts are,
-so two passes over the texts first count hashes of single words and of pairs, and the stripes leave out all others.
+so passes over the texts first count hashes of single words, of pairs and of triples, and the stripes leave out all others.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrain.llm import sieve
-from riskgrain.llm.storage import frame, saved, text_or_empty
+from riskgrain.llm.storage import saved, text_or_empty
 
 LONGEST = 4
+#: Each language's phrases are ranked in this many parts first, the best of each part then together.
+PARTS = 64
 #: A-Z are lower-cased; what ends a piece of text becomes END, which no word holds.
 END = b"."
 TO_WORDS = bytes(range(256)).lower()[:128].translate(bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)) + bytes(range(128, 256))
@@ -29,24 +31,25 @@ TO_WORDS = bytes(range(256)).lower()[:128].translate(bytes.maketrans(b".,;:!?\n\
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SIEVE_BITS = 1 << 26
 
-COUNTS = "lang string, hash long, count long"
+COUNTS = "lang string, hash long, count int"
 STRIPES = "lang string, prefix string, next array<string>, counts array<long>"
 
 
 class Words:
-    """The words of some texts, numbered as they come; 0 stands at the end of each piece of text."""
+    """The words of some texts of one language, numbered as they come; 0 stands at the end of each piece of text."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, lang: str, texts: list[str]):
         numbers: dict[bytes, int] = defaultdict(lambda: len(numbers))
         numbers[END] = 0
-        found = [np.zeros(1, np.int64)]
+        found = [np.zeros(1, np.int32)]
         for text in texts:
             words = text.encode("utf-8", "replace").translate(TO_WORDS).replace(END, b" . ").split()
             words.append(END)
-            found.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
         self.ids = np.concatenate(found)
         self.names = list(numbers)
-        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.names), np.uint64, len(self.names))
+        seed = xxhash.xxh3_64_intdigest(lang)
+        self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(n, seed) for n in self.names), np.uint64, len(self.names))
 
     def runs(self, length: int) -> np.ndarray:
         """The hash of the ``length`` words from each place on."""
@@ -67,15 +70,16 @@ class Words:
         return np.flatnonzero(np.logical_and.reduce([good[i : i + n] for i in range(parts)] + [self.ids[length - 1 :][:n] != 0]))
 
 
-def hashed_counts(words: Words, length: int, sieves: list[Broadcast]) -> Iterator[tuple]:
+def hashed_counts(words: Words, length: int, sieves: list[Broadcast]) -> pd.DataFrame:
     """(hash, count) of the runs of ``length`` words that may be frequent."""
     runs, counts = np.unique(words.runs(length)[words.starts(length, sieves)], return_counts=True)
-    return zip(runs.view(np.int64).tolist(), counts.tolist(), strict=True)
+    return pd.DataFrame({"hash": runs.view(np.int64), "count": counts.astype(np.int32)})
 
 
-def stripes(words: Words, sieves: list[Broadcast]) -> Iterator[tuple]:
-    """(prefix, next words, their counts) for the prefixes of all phrases that may be frequent; that of single words is empty."""
+def stripes(words: Words, sieves: list[Broadcast]) -> pd.DataFrame:
+    """(prefix, next, counts: the next words and how often each comes) for the prefixes of all phrases that may be frequent; that of single words is empty."""
     names = np.array([n.decode("utf-8", "replace") for n in words.names], object)
+    out = []
     number = np.zeros(len(words.ids), np.int64)  # equal for places where the same prefix starts
     for length in range(1, LONGEST + 1):
         at = words.starts(length, sieves)
@@ -84,28 +88,24 @@ def stripes(words: Words, sieves: list[Broadcast]) -> Iterator[tuple]:
         bounds = np.append(np.flatnonzero(np.diff(prefix, prepend=-1)), len(phrases)).tolist()
         for a, b in zip(bounds, bounds[1:], strict=False):
             start = at[first[a]]
-            yield " ".join(names[words.ids[start : start + length - 1]]), names[last[a:b]], counts[a:b]
+            out.append((" ".join(names[words.ids[start : start + length - 1]]), names[last[a:b]], counts[a:b]))
+    return pd.DataFrame(out, columns=["prefix", "next", "counts"])
 
 
-def by_language(docs: DataFrame, make: Callable[[Words], Iterator[tuple]], schema: str, chars: int) -> DataFrame:
-    """What ``make`` gives for the words of about ``chars`` characters of texts at a time, after their language."""
+def by_language(docs: DataFrame, make: Callable[[Words], pd.DataFrame], schema: str, chars: int) -> DataFrame:
+    """What ``make`` gives for the words of about ``chars`` characters of texts at a time, each language on its own."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, size = defaultdict(list), 0
-
-        def rows() -> Iterator[tuple]:
-            for lang, some in texts.items():
-                yield from ((lang, *row) for row in make(Words(some)))
-
         for batch in batches:
             for lang, text in batch.itertuples(index=False):
                 texts[lang].append(text)
                 size += len(text)
                 if size >= chars:
-                    yield frame(rows(), schema)
+                    yield from (make(Words(lang, some)).assign(lang=lang) for lang, some in texts.items())
                     texts.clear()
                     size = 0
-        yield frame(rows(), schema)
+        yield from (make(Words(lang, some)).assign(lang=lang) for lang, some in texts.items())
 
     return docs.mapInPandas(work, schema)
 
@@ -126,12 +126,12 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 30, cover: int =
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), text_or_empty(text_col).alias("text"))
     sieves: list[Broadcast] = []
-    for length in (1, 2):
+    for length in range(1, LONGEST):
         counts = by_language(docs, lambda words, length=length, known=tuple(sieves): hashed_counts(words, length, known), COUNTS, block_chars)
         if length == 1:
             counts = saved(counts, "words")
             total = counts.groupBy("lang").agg(F.sum("count").alias("n"))
-        often = counts.groupBy("lang", "hash").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+        often = counts.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
         sieves.append(sieve.build(often, F.col("hash"), SIEVE_BITS))
 
     found = by_language(docs, lambda words: stripes(words, sieves), STRIPES, block_chars).select("lang", "prefix", F.inline(F.arrays_zip("next", "counts")))
@@ -152,5 +152,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 30, cover: int =
     score = F.expr("cast(2000000 as decimal(20, 0)) * a div (l + r)")
     scored = parts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     kept = scored.join(longer, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {cover} * a").join(total, "lang")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")).cast("long")
-    return kept.withColumn("rank", rank).where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    for groups in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+        kept = kept.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
+    return kept.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
