@@ -4,6 +4,7 @@ A stripe belongs to a prefix, the words a phrase starts with, and counts the wor
 Stripes are made for the documents of a task at a time and merged word by word, so the many words that can
 follow a frequent prefix are not gathered anywhere. A phrase can only be frequent if its parts are,
 so passes over the texts first count hashes of single words, of pairs and of triples, and the stripes leave out all others.
+The stripe of the empty prefix, which counts all single words, is that first count: its words are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrain.llm import sieve
@@ -30,15 +31,17 @@ TO_WORDS = bytes(range(256)).lower()[:128].translate(bytes.maketrans(b".,;:!?\n\
 #: An odd factor for polynomial hashes modulo 2**64.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SIEVE_BITS = 1 << 26
+#: Pairs and triples are counted by this many bits of their hashes. Those that share them are counted as one, which at worst keeps too many.
+SHORT_HASH = (1 << 40) - 1
 
 COUNTS = "lang string, hash long, count int"
 STRIPES = "lang string, prefix string, next array<string>, counts array<long>"
 
 
 class Words:
-    """The words of some texts of one language, numbered as they come; 0 stands at the end of each piece of text."""
+    """The words of some texts, numbered as they come; 0 stands at the end of each piece of text."""
 
-    def __init__(self, lang: str, texts: list[str]):
+    def __init__(self, texts: list[str]):
         numbers: dict[bytes, int] = defaultdict(lambda: len(numbers))
         numbers[END] = 0
         found = [np.zeros(1, np.int32)]
@@ -48,8 +51,7 @@ class Words:
             found.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
         self.ids = np.concatenate(found)
         self.names = list(numbers)
-        seed = xxhash.xxh3_64_intdigest(lang)
-        self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(n, seed) for n in self.names), np.uint64, len(self.names))
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(n, 42) for n in self.names), np.uint64, len(self.names))  # as Spark's xxhash64
 
     def runs(self, length: int) -> np.ndarray:
         """The hash of the ``length`` words from each place on."""
@@ -72,18 +74,21 @@ class Words:
 
 def hashed_counts(words: Words, length: int, sieves: list[Broadcast]) -> pd.DataFrame:
     """(hash, count) of the runs of ``length`` words that may be frequent."""
-    runs, counts = np.unique(words.runs(length)[words.starts(length, sieves)], return_counts=True)
+    runs = words.runs(length)[words.starts(length, sieves)]
+    runs, counts = np.unique(runs if length == 1 else runs & np.uint64(SHORT_HASH), return_counts=True)
     return pd.DataFrame({"hash": runs.view(np.int64), "count": counts.astype(np.int32)})
 
 
 def stripes(words: Words, sieves: list[Broadcast]) -> pd.DataFrame:
-    """(prefix, next, counts: the next words and how often each comes) for the prefixes of all phrases that may be frequent; that of single words is empty."""
+    """(prefix, next, counts: the next words and how often each comes) for the prefixes of all phrases of two words and more that may be frequent."""
     names = np.array([n.decode("utf-8", "replace") for n in words.names], object)
     out = []
     number = np.zeros(len(words.ids), np.int64)  # equal for places where the same prefix starts
     for length in range(1, LONGEST + 1):
         at = words.starts(length, sieves)
         phrases, first, number[at], counts = np.unique(number[at] * len(names) + words.ids[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
+        if length == 1:
+            continue
         prefix, last = np.divmod(phrases, len(names))
         bounds = np.append(np.flatnonzero(np.diff(prefix, prepend=-1)), len(phrases)).tolist()
         for a, b in zip(bounds, bounds[1:], strict=False):
@@ -102,10 +107,10 @@ def by_language(docs: DataFrame, make: Callable[[Words], pd.DataFrame], schema:
                 texts[lang].append(text)
                 size += len(text)
                 if size >= chars:
-                    yield from (make(Words(lang, some)).assign(lang=lang) for lang, some in texts.items())
+                    yield from (make(Words(some)).assign(lang=lang) for lang, some in texts.items())
                     texts.clear()
                     size = 0
-        yield from (make(Words(lang, some)).assign(lang=lang) for lang, some in texts.items())
+        yield from (make(Words(some)).assign(lang=lang) for lang, some in texts.items())
 
     return docs.mapInPandas(work, schema)
 
@@ -128,27 +133,34 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 30, cover: int =
     sieves: list[Broadcast] = []
     for length in range(1, LONGEST):
         counts = by_language(docs, lambda words, length=length, known=tuple(sieves): hashed_counts(words, length, known), COUNTS, block_chars)
+        counts = counts.groupBy("lang", "hash") if length == 1 else counts.groupBy("hash")
+        counts = counts.agg(F.sum("count").alias("a"))
         if length == 1:
-            counts = saved(counts, "words")
-            total = counts.groupBy("lang").agg(F.sum("count").alias("n"))
-        often = counts.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-        sieves.append(sieve.build(often, F.col("hash"), SIEVE_BITS))
+            single = counts = saved(counts, "words")
+        sieves.append(sieve.build(counts.where(F.col("a") >= least), F.col("hash"), SIEVE_BITS))
 
     found = by_language(docs, lambda words: stripes(words, sieves), STRIPES, block_chars).select("lang", "prefix", F.inline(F.arrays_zip("next", "counts")))
     merged = found.groupBy("lang", "prefix", "next").agg(F.sum("counts").alias("a")).where(F.col("a") >= least)
-    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
-    merged = saved(merged.select("lang", phrase.alias("phrase"), "a"), "phrases")
+    merged = saved(merged.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "a"), "phrases")
 
     words = F.split("phrase", " ")
-    cuts = merged.withColumn("words", words).where(F.size("words") > 1).select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
+    cuts = merged.withColumn("words", words).select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     first, rest = F.array_join(F.slice("words", F.lit(1), F.col("k")), " "), F.array_join(F.slice("words", F.col("k") + 1, F.size("words") - F.col("k")), " ")
     cuts = cuts.select("lang", "phrase", "a", "k", (F.size("words") - 1 == F.col("k")).alias("last"), first.alias("first"), rest.alias("rest"))
 
     # The longer phrases that matter have one word more, before or behind.
     inner = cuts.where("last").select("lang", F.col("first").alias("phrase"), "a").union(cuts.where("k = 1").select("lang", F.col("rest").alias("phrase"), "a"))
     longer = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    parts = cuts.join(merged.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"])
-    parts = parts.join(merged.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"])
+
+    def word(hashed: Column) -> Column:  # no phrase starts with a blank
+        return F.concat(F.lit(" "), hashed.cast("string"))
+
+    often = merged.select("lang", "phrase", "a").union(single.where(F.col("a") >= least).select("lang", word(F.col("hash")), "a"))
+    parts = cuts
+    for part, count in (("first", "l"), ("rest", "r")):
+        key = F.when(F.contains(part, F.lit(" ")), F.col(part)).otherwise(word(F.xxhash64(part)))
+        parts = parts.withColumn(part, key).join(often.select("lang", F.col("phrase").alias(part), F.col("a").alias(count)), ["lang", part])
+    total = single.groupBy("lang").agg(F.sum("a").alias("n"))
     score = F.expr("cast(2000000 as decimal(20, 0)) * a div (l + r)")
     scored = parts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     kept = scored.join(longer, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {cover} * a").join(total, "lang")
