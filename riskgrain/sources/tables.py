@@ -30,6 +30,11 @@ def feed_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "loan_feed_lines").select("file_name", "line_no", "line")
 
 
+def loan_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Loan contracts: loan_id, signed_on, term_months, first_due_on; an extension is a later contract."""
+    return read_table(spark, base, "loan_terms")
+
+
 def branches(spark: SparkSession, base: str) -> DataFrame:
     """The branch list (a small dimension of fixed size)."""
     return read_table(spark, base, "branches")

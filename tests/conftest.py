@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-LOAN_TABLES = ["loan_records", "loan_feed_lines", "loan_status_updates", "branches"]
+LOAN_TABLES = ["loan_records", "loan_feed_lines", "loan_status_updates", "loan_terms", "branches"]
 
 
 @pytest.fixture(scope="session")
