@@ -111,7 +111,7 @@ def test_refresh_from_csv_files_by_command(spark, folder):
         with open(os.path.join(source, f"{name}.csv"), "w", encoding="utf-8") as fh:
             fh.write("\n".join([header, *lines]) + "\n")
     root = lake.Lake(os.path.join(folder, "lake"))
-    main([source, root.root])
+    main(["refresh", source, root.root])
     gold = layers.read_exported(spark, root.export).collect()
     assert [(r.loan_grade, r.total_loans, r.total_loan_amount, r.avg_interest_rate) for r in gold] == [("A", 2, 400, 10.5)]
 
