@@ -3,7 +3,8 @@
 A passage counts from ``WINDOW`` words on. The letters of the indexes are blocks of ``BLOCK``
 consecutive words, so a window is a string of five letters. Windows meet in an index only if they
 may be equal: each goes to the shard of the least block hash it holds, and shards are built only
-for hashes that occur in more than one document. In a shard, every window is searched backwards
+for hashes that occur in more than one document. Where too many different windows share that, they
+are told apart by more of their least hashes, which equal windows share as well. In a shard, every window is searched backwards
 over the wavelet matrix of the shard's Burrows-Wheeler transform.
 """
 
@@ -26,7 +27,8 @@ LETTERS = WINDOW // BLOCK
 #: Blocks that start in a window and end in it, and an odd factor for polynomial hashes modulo 2**64.
 INSIDE = WINDOW - BLOCK + 1
 FACTOR = 0x9E3779B97F4A7C15
-LETTER_ROWS = "anchor long, content long, id long, letters binary, offset int, window long"
+LETTER_ROWS = "key long, part long, id long, letters binary"
+PART_ROWS = "key long, part long, id long, base int, new_key long, new_part long, letters binary"
 
 
 @cache
@@ -156,13 +158,57 @@ def first_documents(rows: list[np.ndarray], docs: np.ndarray) -> Iterator[tuple[
     return zip(row[window][starts].tolist(), offset[window][starts].tolist(), counts.tolist(), first[starts].tolist(), strict=True)
 
 
-def repeated_passages(docs: DataFrame, shard_segments: int = 20_000, crowd: int = 1000) -> DataFrame:
+def parts(letters: np.ndarray, least: int, block: int = 1 << 16) -> tuple[np.ndarray, ...]:
+    """(key, start, windows) of the runs of windows that share their ``least`` smallest letters."""
+    n, keys = len(letters) - INSIDE + 1, []
+    for at in range(0, n, block):
+        windows = np.lib.stride_tricks.sliding_window_view(letters[at : at + block + INSIDE - 1], INSIDE)
+        smallest = np.sort(np.partition(windows, least - 1, axis=1)[:, :least], axis=1).astype(np.uint64)
+        keys.append((smallest + np.uint64(1)) @ _powers(FACTOR, INSIDE + 1)[1 : least + 1])
+    key = np.concatenate(keys)
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return key[starts].view(np.int64), starts, np.diff(np.append(starts, n))
+
+
+def split_crowded(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """Segments (LETTER_ROWS) cut until hardly a key has more than ``limit``, and where their pieces went.
+
+    The keys that have more are replaced by those of ``parts``, with ever more letters. Equal pieces
+    become one, the first document's, so a passage that very many documents share ends as one piece.
+    The second result, None if nothing was cut, has for each (key, part) of ``rows`` its pieces:
+    (now_key, now_part, base), ``base`` being the window at which the piece starts.
+    """
+    pieces = None
+    for least in (2, 4, 8, 16, INSIDE):
+        crowded = saved(rows.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > limit).select("key"), "crowded")
+        if crowded.isEmpty():
+            break
+
+        def cut(batches: Iterator[pd.DataFrame], least: int = least) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                out = []
+                for key, part, doc, letters in rows[["key", "part", "id", "letters"]].itertuples(index=False):
+                    found = np.frombuffer(letters, np.uint32)
+                    for new, start, n in zip(*(x.tolist() for x in parts(found, least)), strict=True):
+                        piece = found[start : start + n + INSIDE - 1].tobytes()
+                        out.append((key, part, doc, start, new, xxhash.xxh3_64_intdigest(piece) - (1 << 63), piece))
+                yield frame(out, PART_ROWS)
+
+        made = saved(rows.join(crowded, "key").mapInPandas(cut, PART_ROWS), "pieces")
+        once = made.groupBy(F.col("new_key").alias("key"), F.col("new_part").alias("part")).agg(F.min("id").alias("id"), F.any_value("letters").alias("letters"))
+        places = rows.select("key", "part", F.col("key").alias("now_key"), F.col("part").alias("now_part"), F.lit(0).alias("base")) if pieces is None else pieces
+        cuts = made.select(F.col("key").alias("now_key"), F.col("part").alias("now_part"), F.col("base").alias("more"), "new_key", "new_part")
+        places = places.join(cuts, ["now_key", "now_part"], "left").select(
+            "key", "part", F.coalesce("new_key", "now_key").alias("now_key"), F.coalesce("new_part", "now_part").alias("now_part"), (F.col("base") + F.coalesce("more", F.lit(0))).alias("base"))
+        pieces = saved(places, "places")
+        rows = saved(rows.join(crowded, "key", "left_anti").select(*once.columns).union(once), "letters")
+    return rows, pieces
+
+
+def repeated_passages(docs: DataFrame, shard_segments: int = 20_000) -> DataFrame:
     """(id, h, spans) of the rows of ``docs`` (id, h, text) with words to remove: an array of (start, words).
 
-    A shard is built of whole anchors with about ``shard_segments`` segments. The anchor of a passage
-    that very many documents share would be too much for one task, as each document continues the
-    passage in its own way. From ``crowd`` different segments on, the windows of an anchor are
-    therefore dealt out one by one, by a hash of their words, and their first documents counted.
+    A shard is built of whole keys with about ``shard_segments`` segments.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,50 +226,43 @@ def repeated_passages(docs: DataFrame, shard_segments: int = 20_000, crowd: int
 
     # Copies of a segment are searched once, as the first document's.
     once = saved(found.groupBy("anchor", "content").agg(F.min(F.struct("id", "h", "start", "n")).alias("s")), "different-segments")
-    crowded = saved(once.groupBy("anchor").agg(F.count("*").alias("segments")).where(F.col("segments") >= crowd).select("anchor", F.lit(True).alias("crowded")), "crowded")
-    wanted = once.join(crowded, "anchor", "left").select("s.id", "s.h", F.struct("anchor", "content", "s.start", "s.n", "crowded").alias("wanted"))
+    wanted = once.select("s.id", "s.h", F.struct("anchor", "content", "s.start", "s.n").alias("wanted"))
     wanted = wanted.groupBy("id", "h").agg(F.collect_list("wanted").alias("wanted"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for doc, text, wanted in rows.itertuples(index=False):
-                blocks = block_hashes(text.encode("utf-8", "replace").split())
-                letters, out = (blocks >> np.uint64(32)).astype(np.uint32), []
-                for s in wanted:
-                    at, n = s["start"], s["n"]
-                    if s["crowded"]:
-                        windows = sum(blocks[at + BLOCK * i :][:n] * np.uint64(pow(FACTOR, i + 1, 1 << 64)) for i in range(LETTERS))
-                        out += ((s["anchor"], s["content"], doc, None, i, w) for i, w in enumerate(windows.view(np.int64).tolist()))
-                    else:
-                        out.append((s["anchor"], s["content"], doc, letters[at : at + n + INSIDE - 1].tobytes(), None, None))
-                yield frame(out, LETTER_ROWS)
+                letters = (block_hashes(text.encode("utf-8", "replace").split()) >> np.uint64(32)).astype(np.uint32)
+                ends = ((s, s["start"], s["start"] + s["n"] + INSIDE - 1) for s in wanted)
+                yield frame(((s["anchor"], s["content"], doc, letters[a:b].tobytes()) for s, a, b in ends), LETTER_ROWS)
 
     # Of equal rows, one is enough.
     texts = docs.join(wanted, ["id", "h"]).select("id", "text", "wanted")
-    rows = saved(texts.mapInPandas(fetch, LETTER_ROWS), "letters")
+    rows, pieces = split_crowded(saved(texts.mapInPandas(fetch, LETTER_ROWS), "letters"), shard_segments)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def report(shard: pd.DataFrame) -> pd.DataFrame:
             hits = first_documents([np.frombuffer(x, np.uint32) for x in shard["letters"]], shard["id"].to_numpy())
             out = pd.DataFrame(hits, columns=["row", "offset", "count", "first"])
-            return out.assign(**{k: shard[k].to_numpy()[out["row"]] for k in ("anchor", "content")})[["anchor", "content", "offset", "count", "first"]]
+            return out.assign(**{k: shard[k].to_numpy()[out["row"]] for k in ("key", "part")})[["key", "part", "offset", "count", "first"]]
 
         kept = None
         for rows in batches:
             kept = rows if kept is None else pd.concat([kept, rows], ignore_index=True)
-            if len(kept) >= shard_segments:  # a shard ends where an anchor does
-                end = int(np.searchsorted(kept["anchor"], kept["anchor"].iloc[-1]))
+            if len(kept) >= shard_segments:  # a shard ends where a key does
+                end = int(np.searchsorted(kept["key"], kept["key"].iloc[-1]))
                 if end:
                     yield report(kept.iloc[:end])
                     kept = kept.iloc[end:].reset_index(drop=True)
         if kept is not None and len(kept):
             yield report(kept)
 
-    shards = rows.where("letters is not null").select("anchor", "content", "id", "letters").repartition("anchor").sortWithinPartitions("anchor")
-    firsts = shards.mapInPandas(search, "anchor long, content long, offset int, count int, first long")
-    single = rows.where("letters is null")
-    least = single.groupBy("window").agg(F.min("id").alias("first"))
-    firsts = saved(firsts.union(single.join(least, "window").select("anchor", "content", "offset", F.lit(1), "first")), "first-documents")
+    shards = rows.repartition("key").sortWithinPartitions("key").select("key", "part", "id", "letters")
+    firsts = saved(shards.mapInPandas(search, "key long, part long, offset int, count int, first long"), "first-documents")
+    if pieces is not None:
+        found_in = firsts.withColumnsRenamed({"key": "now_key", "part": "now_part"})
+        firsts = pieces.join(found_in, ["now_key", "now_part"]).withColumn("offset", F.col("offset") + F.col("base"))
+    firsts = firsts.select(F.col("key").alias("anchor"), F.col("part").alias("content"), "offset", "count", "first")
     hits = found.join(firsts, ["anchor", "content"]).where("first < id")
     span = F.struct((F.col("start") + F.col("offset")).alias("start"), (F.col("count") + WINDOW - 1).alias("words"))
     return hits.groupBy("id", "h").agg(F.collect_list(span).alias("spans"))

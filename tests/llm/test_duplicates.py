@@ -119,7 +119,7 @@ def test_repeated_passages_match_brute_force(table):
         parts = [prose(rng, rng.randint(0, 60)) for _ in range(3)]
         docs.append((i, " ".join(parts[0] + rng.choice(passages) + parts[1] + rng.choice(passages)[rng.randint(0, 9) :] + parts[2])))
     docs += [(100, docs[4][1]), (101, docs[4][1]), (101, docs[4][1]), (102, None), (103, ""), (None, docs[5][1]), (104, "same " * 400), (90, "same " * 300)]
-    for options in ({}, {"shard_segments": 10}, {"crowd": 3}):
+    for options in ({}, {"shard_segments": 10}, {"shard_segments": 2}):
         got = substrings.remove_repeated_passages(table(docs, SCHEMA), **options).drop("kept").collect()
         assert sorted(map(tuple, got), key=str) == kept_by_force(docs)
     assert substrings.remove_repeated_passages(table([], SCHEMA)).count() == 0
