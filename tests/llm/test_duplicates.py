@@ -178,7 +178,20 @@ def test_shared_runs_go_from_end_to_end(table):
 
     few = [(i, "\n".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(1, 12)))) for i in range(60)] + [(70, "\n".join("zzzzzyxyxyx")), (71, "z\nz")]
     for divisor in (1, 3, 100):
-        assert {r.doc_id: r.text for r in lines.remove_repeated_lines(table(few, SCHEMA), divisor=divisor).collect()} == lines_by_force(few)
+        assert {r.doc_id: r.text for r in lines.remove_repeated_lines(table(few, SCHEMA), divisor=divisor, least_words=0).collect()} == lines_by_force(few)
+
+
+def test_the_form_of_texts_stays(table):
+    # Made-up paragraphs, code and tables that share only blank lines, brackets and table heads.
+    prose_text = "First we met.\n\n\nThen we {}.\n\n\nIn the end we left."
+    code = "if ({0}) {{\n  {0}();\n    }}\n  }}\n}}\n\nrun({0});\n    }}\n  }}\n}}"
+    listing = "| name | price |\n|---|---|\n| {} | 3 |\n\n| name | price |\n|---|---|\n| {} | 4 |"
+    docs = [(i, form.format(word, word)) for i, (form, word) in enumerate((f, w) for f in (prose_text, code, listing) for w in ("ate", "sang", "ran"))]
+    notice = "This notice stands at the end of very many texts\nand says the same each time it does."
+    docs += [(20, "one text\n" + notice), (21, "two text\n\n" + notice + "\n\nmore"), (22, "\n".join(["a line"] * 3000))]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in lines.remove_repeated_lines(table(docs, SCHEMA, clash=("lines_removed", "_id", "row"))).collect()}
+    assert all(got[i] == (text, 0) for i, text in docs[:10])
+    assert got[21] == ("two text\n\n\nmore", 2) and got[22] == ("a line\na line", 2998)
 
 
 def test_prefix_hashes_answer_spans():
