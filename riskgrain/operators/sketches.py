@@ -7,6 +7,7 @@
   rank error 1/accuracy;
 * heavy hitters: frequent-items sketches (``approx_top_k``), mergeable, at most
   ``capacity`` counters each;
+* distinct counts of any period: one stored HyperLogLog sketch per day, merged when asked;
 * sampling: independent draws per row, per stratum fraction, made by hashing
   where the row is stored, so they do not depend on how the input is split.
 """
@@ -19,6 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskgrain.functions.values import utc_date
+
+#: 2**14 registers: a standard error of 0.8%, in at most 16 KB per day.
+SKETCH_BITS = 14
+
 
 def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
     """Exact row count and estimated distinct ``value`` per ``key`` (relative std. error ``rsd``)."""
@@ -28,6 +34,31 @@ def approx_distinct(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> D
     )
 
 
+def daily_sketches(df: DataFrame, moment: str, value: str) -> DataFrame:
+    """(day, sketch): a mergeable summary of the distinct ``value`` of each UTC date of ``moment``, to be stored."""
+    return df.groupBy(utc_date(moment).alias("day")).agg(F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch"))
+
+
+def distinct_between(sketches: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row: the estimated number of distinct values on the days ``first`` to ``last``, from ``daily_sketches`` alone."""
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.where(F.col("day").between(first, last)).agg(F.coalesce(merged, F.lit(0)).cast(T.DoubleType()).alias("est_distinct"))
+
+
+def distinct_by_months(sketches: DataFrame) -> DataFrame:
+    """``distinct_between`` for every range of whole months: (from_month, to_month, est_distinct).
+
+    Days merge into months first. Each month then starts a series that takes in one more month at a
+    time, so a range costs one merge, however long it is.
+    """
+    months = sketches.groupBy(F.trunc("day", "month").alias("to_month")).agg(F.hll_union_agg("sketch").alias("sketch"))
+    so_far = F.collect_list("to_month").over(Window.orderBy("to_month").rowsBetween(Window.unboundedPreceding, 0))
+    starts = months.select("to_month", so_far.alias("from_months")).select("to_month", F.explode("from_months").alias("from_month"))
+    series = Window.partitionBy("from_month").orderBy("to_month").rowsBetween(Window.unboundedPreceding, 0)
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(series)).cast(T.DoubleType())
+    return starts.join(months, "to_month").select("from_month", "to_month", merged.alias("est_distinct"))
+
+
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                      names: Sequence[str], count_name: str, accuracy: int = 10000) -> DataFrame:
     """Exact count of non-null ``value`` and approximate quantiles per group of ``keys``.

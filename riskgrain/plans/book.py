@@ -1,11 +1,12 @@
-"""Jobs that follow the loan book through time: state history, default context, lifetime defaults, run-off and drift."""
+"""Jobs that follow the loan book through time: state history, default context, lifetime defaults, run-off, drift and forecast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgrain.functions.values import utc_timestamp
-from riskgrain.operators import cleaning, drift, history, terms
+from riskgrain.operators import cleaning, drift, forecast, history, sketches, terms
 from riskgrain.operators.scoring import TRAIN_CUTOFF
 from riskgrain.plans.curation import current_loans, latest_loans
 from riskgrain.schema import LOAN_COLUMNS
@@ -39,3 +40,19 @@ def exposure_runoff(spark: SparkSession, base: str) -> DataFrame:
 def model_input_drift(spark: SparkSession, base: str) -> DataFrame:
     """Population stability of the default model's inputs, month by month since its training data ended."""
     return drift.input_drift(cleaning.clean_loans(latest_loans(spark, base)), utc_timestamp(TRAIN_CUTOFF))
+
+
+def status_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Each grade's mix of loan statuses now and at the next 12 month ends."""
+    loans, updates = latest_loans(spark, base), tables.status_updates(spark, base)
+    path = new_lake(spark, "status_forecast").path("loan_history")
+    write_layer(history.state_history(loans, updates), path, by=None)
+    return forecast.status_forecast(loans, spark.read.parquet(path), forecast.last_month(updates))
+
+
+def distinct_loans_any_period(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of different loans that landed in each range of months, from stored daily summaries."""
+    path = new_lake(spark, "distinct_loans_any_period").path("daily_sketches")
+    write_layer(sketches.daily_sketches(tables.loan_records(spark, base), "ingested_at", "loan_id"), path, by=None)
+    ranges = sketches.distinct_by_months(spark.read.parquet(path))
+    return ranges.select("from_month", "to_month", F.col("est_distinct").alias("est_distinct_loans"))

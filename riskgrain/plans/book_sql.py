@@ -122,3 +122,31 @@ grid AS (
 )
 SELECT feature, month, loans, CASE WHEN any_value(base) IS NOT NULL THEN sum((a - e) * ln(a / e)) END AS psi FROM shares GROUP BY ALL
 """
+
+STATUS_FORECAST_SQL = f"""
+WITH RECURSIVE history AS ({LOAN_STATE_HISTORY_SQL}), loans AS ({LATEST_LOANS_SQL}),
+ends AS (
+    SELECT row_number() OVER (ORDER BY s) AS m, (s + INTERVAL 1 MONTH) AT TIME ZONE 'UTC' - INTERVAL 1 MICROSECOND AS moment
+    FROM (SELECT unnest(generate_series((SELECT date_trunc('month', min(application_ts) AT TIME ZONE 'UTC') FROM loans),
+                                        (SELECT date_trunc('month', max(event_ts) AT TIME ZONE 'UTC') FROM loan_status_updates), INTERVAL 1 MONTH)) AS s)
+), starts AS (SELECT loan_id, loan_grade, min(valid_from) AS start FROM history JOIN loans USING (loan_id) GROUP BY ALL),
+states AS (
+    SELECT loan_id, loan_grade, m, coalesce(h.loan_status::VARCHAR, '') AS state
+    FROM (SELECT * FROM starts JOIN ends ON start <= moment) JOIN history h USING (loan_id)
+    WHERE h.valid_from <= moment AND (h.valid_to IS NULL OR h.valid_to > moment)
+    UNION ALL
+    SELECT loan_id, loan_grade, m, 'withdrawn' FROM (SELECT * FROM starts JOIN ends ON start <= moment)
+    WHERE loan_id IN (SELECT loan_id FROM history GROUP BY 1 HAVING count(valid_to) = count(*) AND max(valid_to) <= moment)
+), steps AS (
+    SELECT a.loan_grade, a.state AS old, b.state AS new, count(*) AS n
+    FROM states a JOIN states b ON a.loan_id = b.loan_id AND b.m = a.m + 1 GROUP BY ALL
+), chances AS (
+    SELECT loan_grade, old, new, n / sum(n) OVER (PARTITION BY loan_grade, old) AS p FROM steps
+), mix AS (
+    SELECT loan_grade, 0 AS months_ahead, state, count(*)::DOUBLE AS n FROM states WHERE m = (SELECT max(m) FROM ends) GROUP BY ALL
+    UNION ALL
+    SELECT DISTINCT loan_grade, months_ahead + 1, coalesce(new, state), sum(n * coalesce(p, 1)) OVER (PARTITION BY loan_grade, coalesce(new, state))
+    FROM mix LEFT JOIN (SELECT loan_grade AS grade, old, new, p FROM chances) ON state = old AND loan_grade IS NOT DISTINCT FROM grade WHERE months_ahead < 12
+)
+SELECT loan_grade, months_ahead, nullif(state, '') AS state, n / sum(n) OVER (PARTITION BY loan_grade, months_ahead) AS share, n AS expected_loans FROM mix
+"""

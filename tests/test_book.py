@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from riskgrain.operators import history, terms
+from riskgrain.operators import forecast, history, sketches, terms
 from riskgrain.plans import book, curation
 from riskgrain.plans import book_sql as Q
 from tests.conftest import duck, normalized
@@ -18,6 +18,7 @@ CASES = [
     (book.lifetime_default_curve, Q.LIFETIME_DEFAULT_CURVE_SQL),
     (book.exposure_runoff, Q.EXPOSURE_RUNOFF_SQL),
     (book.model_input_drift, Q.MODEL_INPUT_DRIFT_SQL),
+    (book.status_forecast, Q.STATUS_FORECAST_SQL),
 ]
 
 
@@ -66,6 +67,36 @@ def test_history_of_small_loans(spark):
     assert book_on == {4: set(), 5: {1, 3, 4}, 7: {1, 3, 4}, 8: {1, 4}}
 
 
+def test_forecast_of_small_loans(spark):
+    loans = [(1, "A"), (2, "A"), (3, None), (4, "A")]
+    month = [datetime(2024, m, 10, tzinfo=timezone.utc) for m in range(1, 7)]
+    # Loan 1 defaults in month 3, loan 2 is withdrawn in month 2, loan 3 has no status, loan 4 starts after the last month.
+    periods = [(1, 1, month[0], month[2], 0), (1, 2, month[2], None, 1), (2, 1, month[0], month[1], 0), (3, 1, month[3], None, None), (4, 1, month[5], None, 0)]
+    book_ = spark.createDataFrame(periods, "loan_id long, period int, valid_from timestamp, valid_to timestamp, loan_status int")
+    got = forecast.status_forecast(spark.createDataFrame(loans, "loan_id long, loan_grade string"), book_, F.lit(2024 * 12 + 4), months=1).collect()
+    assert {tuple(r) for r in got} == {
+        ("A", 0, "1", 0.5, 1.0), ("A", 0, "withdrawn", 0.5, 1.0), ("A", 1, "1", 0.5, 1.0), ("A", 1, "withdrawn", 0.5, 1.0), (None, 0, None, 1.0, 1.0), (None, 1, None, 1.0, 1.0),
+    }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_loans_of_any_period(spark, data_root, scale):
+    exact = """
+        WITH m AS (SELECT DISTINCT loan_id, date_trunc('month', ingested_at AT TIME ZONE 'UTC')::DATE AS month FROM loan_records)
+        SELECT a.month, b.month, (SELECT count(DISTINCT loan_id) FROM m WHERE month BETWEEN a.month AND b.month)
+        FROM (SELECT DISTINCT month FROM m) a JOIN (SELECT DISTINCT month FROM m) b ON a.month <= b.month"""
+    want = {(a, b): n for a, b, n in duck(str(data_root / scale)).execute(exact).fetchall()}
+    got = {(r[0], r[1]): r[2] for r in book.distinct_loans_any_period(spark, str(data_root / scale)).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - n) <= 0.05 * n for k, n in want.items())
+
+
+def test_distinct_loans_between_two_days(spark):
+    rows = spark.createDataFrame([(1, day(1)), (1, day(2)), (2, day(2)), (3, day(4)), (None, day(4))], "loan_id long, ingested_at timestamp")
+    days = sketches.daily_sketches(rows, "ingested_at", "loan_id")
+    between = [sketches.distinct_between(days, *(F.lit(date(2024, 1, n)) for n in span)).first()[0] for span in ((1, 2), (2, 4), (3, 3))]
+    assert between == [2.0, 3.0, 0.0]
+
+
 def test_runoff_of_small_loans(spark):
     rows = [(1, "A", 1200, 0.0, 1), (2, "A", 1000, 12.0, 0), (3, None, 500, 101.0, 0), (4, "A", 0, 5.0, 0)]
     silver = spark.createDataFrame(rows, "loan_id long, loan_grade string, loan_amnt int, loan_int_rate double, loan_status int")
