@@ -32,15 +32,38 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def faults(schema: dict, value, at: str = "$") -> Iterator[str]:
-    """Where a value breaks a JSON schema: type, enum, minimum, maximum, required, properties, additionalProperties and items."""
+#: Keywords that ``faults`` checks, and those that set no condition.
+CHECKED = frozenset("type enum const minimum maximum minLength maxLength minItems maxItems required properties additionalProperties items".split())
+SILENT = frozenset("title description default examples deprecated readOnly writeOnly format $schema $id $comment".split())
+
+
+class UnfitSchema(ValueError):
+    """A schema that cannot be checked."""
+
+
+def faults(schema: dict | bool, value, at: str = "$") -> Iterator[str]:
+    """Where a value breaks a JSON schema; raises UnfitSchema for one with keywords or types other than those in CHECKED and _TYPES."""
+    if isinstance(schema, bool):
+        yield from () if schema else (f"{at}: not allowed",)
+        return
+    if not isinstance(schema, dict):
+        raise UnfitSchema("schema is neither an object nor a truth value")
+    if unknown := sorted(schema.keys() - CHECKED - SILENT):
+        raise UnfitSchema(f"schema has {unknown[0]}, which is not checked")
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
+    if unknown := [k for k in kinds if k not in _TYPES]:
+        raise UnfitSchema(f"schema has the unknown type {unknown[0]}")
     if kinds and not any(_TYPES[k](value) for k in kinds):
         yield f"{at}: not of type {'/'.join(kinds)}"
         return
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield f"{at}: not one of the allowed values"
+    if "const" in schema and canonical(value) != canonical(schema["const"]):
+        yield f"{at}: not the allowed value"
+    for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems")):
+        if isinstance(value, kind) and not schema.get(least, 0) <= len(value) <= schema.get(most, len(value)):
+            yield f"{at}: too short or too long"
     if _TYPES["number"](value):
         if value < schema.get("minimum", value):
             yield f"{at}: too small"
@@ -52,25 +75,34 @@ def faults(schema: dict, value, at: str = "$") -> Iterator[str]:
         for k, v in value.items():
             if k in known:
                 yield from faults(known[k], v, f"{at}.{k}")
-            elif schema.get("additionalProperties") is False:
-                yield f"{at}.{k}: not allowed"
+            else:
+                yield from faults(schema.get("additionalProperties", True), v, f"{at}.{k}")
     if isinstance(value, list) and "items" in schema:
         for i, v in enumerate(value):
             yield from faults(schema["items"], v, f"{at}[{i}]")
 
 
 def message(call_id: str, tool: str | None, arguments: str | None, schema: str | None, content: str | None) -> tuple[str, str | None]:
-    """The canonical JSON of a call with its result, and what is wrong with its arguments, if anything."""
+    """The canonical JSON of a call with its result, and what is wrong with its arguments, if anything.
+
+    Arguments that are no JSON, or that UTF-8 cannot hold, are written as the text they came as.
+    """
     problem, value = None, arguments
     if schema is None:
         problem = "unknown tool"
     try:
         value = json.loads(arguments or "")
-        canonical(value)
-        if schema is not None:
-            problem = next(faults(json.loads(schema), value), None)
-    except ValueError:
+        canonical(value).encode()
+    except (ValueError, RecursionError):
         value, problem = arguments, problem or "arguments are not JSON"
+    else:
+        if schema is not None:
+            try:
+                problem = next(faults(json.loads(schema), value), None)
+            except UnfitSchema as why:
+                problem = str(why)
+            except (ValueError, TypeError, AttributeError, RecursionError):
+                problem = "schema cannot be read"
     return canonical({"id": call_id, "tool": tool, "arguments": value, "result": content}), problem
 
 

@@ -103,6 +103,8 @@ HEAD = "<!DOCTYPE html><head><title>T</title><style>p{}</style><script>var a='</
     ("<div class='sidebar left'>no</div><div class=\"has-sidebar\">yes</div><form><p>no</form>tail &lt;", "yes\ntail <"),
     ("<article><p>kept<div id=comments><p>no</p></div><div class='ad-slot'>no</div><ul><li>x<li>y</ul><p>end", "kept\nx\ny\nend"),
     ("plain text &am", "plain text &am"),
+    ("<header class=x>no</header><div class=site-header>no</div><ul class=main-nav><li>no</ul><p>yes</p><div class=site-footer>no</div><div id=post-comments>no</div>", "yes"),
+    ("<article><p>a</p><section class=related-work>b</section><section class='notice-period'>c</section><div class=user-comments>no</div></article>", "a\nb\nc"),
     ("<main><p title=\"a>b\">q</p><!-- <p>no</p> --></main><p>outside</p>", "q"),
 ])
 def test_main_text(html, text):
@@ -118,6 +120,30 @@ def test_template_texts_are_the_hosts(table):
     assert (got[100].text, got[101].text, got[101].n_chars, got[None].text) == ("This notice stands on every page.", "", 0, "x")
 
 
+def test_article_slot_is_found_without_known_names(table):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    rows, want = [], {}
+    for host in range(3):
+        outer, menu, box, body, aside = (f"x{word()}" for _ in range(5))
+        for i in range(30):
+            parts = [prose(30) for _ in range(rng.randint(2, 5))]
+            text = "".join(f"<p>{p}</p>" for p in parts)
+            html = f"<{outer}><{menu}><a>{word()}</a> <a>{word()}</a></{menu}><{box} class={aside}>{prose(4)}</{box}><div class={body}>{text}</div><{box}>{prose(3)}</{box}></{outer}>"
+            rows.append((100 * host + i, f"http://h{host}.example/{i}", html))
+            want[100 * host + i] = "\n".join(parts)
+    got = {r.page_id: r.text for r in pages.extract(table(rows, PAGES)).collect()}
+    assert got == want
+    assert pages.extract(table(rows, PAGES).where("false")).count() == 0
+
+
+def test_very_deep_and_long_pages(table):
+    deep = "<article>" + "<p><b>word <br>" * 3000 + "</article>"
+    got = pages.extract(table([(1, "http://a.example", deep), (2, "http://a.example", "<p>" + "long " * 300_000)], PAGES)).collect()
+    assert {r.page_id: len(r.text.split()) for r in got} == {1: 3000, 2: 300_000}
+
+
 def test_copies_and_common_headings_are_no_template(table):
     copy = "<html><head><link rel='canonical' href='/%d'></head><article><h1>One page</h1><p>Under many urls.</p></article>"
     rows = [(i, f"http://copies.example/{i}", copy % (i % 30)) for i in range(60)]
@@ -168,6 +194,17 @@ def test_short_questions_are_found_word_for_word(spark, table):
     assert got == {1: [1], 2: [2], 3: [], 4: []}
 
 
+@pytest.mark.parametrize(("arguments", "schema", "problem"), [
+    ('{"s":"\\ud83d"}', "{}", "arguments are not JSON"), ("NaN", "{}", "arguments are not JSON"), (None, "{}", "arguments are not JSON"), ("[" * 100_000, "{}", "arguments are not JSON"),
+    ("1", "true", None), ("1", "false", "$: not allowed"), ("1", "3", "schema is neither an object nor a truth value"), ("1", "{", "schema cannot be read"),
+    ("1", '{"type":"whole"}', "schema has the unknown type whole"), ('"a"', '{"pattern":"b"}', "schema has pattern, which is not checked"), ("1", '{"minimum":"x"}', "schema cannot be read"),
+    ('"ab"', '{"maxLength":1}', "$: too short or too long"), ('{"a":1}', '{"additionalProperties":{"type":"string"}}', "$.a: not of type string"), ('{"a":1}', '{"const":{"a":1}}', None),
+])
+def test_odd_arguments_and_schemas(arguments, schema, problem):
+    text, found = tool_calls.message("i", "f", arguments, schema, "r")
+    assert found == problem and json.loads(text.encode())["id"] == "i"
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schema = json.dumps({"type": "object", "required": ["n"], "properties": {"n": {"type": "integer", "maximum": 9}}, "additionalProperties": False})
     calls = [("c", "b", 1, "f", '{"n": 1}', "a"), ("c", "a", 2, "f", '{ "n":2.5}', None), ("c", "d", 0, "f", '{"n":3,"m":1}', "b"), ("c", "x", 5, "f", '{"n":3}', "y"), ("c", "y", 6, "f", '{"n":3}', "x"),
