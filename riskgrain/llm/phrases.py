@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than apart, found with stripes.
 
-A stripe belongs to a prefix, the words a phrase starts with, and counts the words that come next.
-Stripes are made for the documents of a task at a time and merged word by word, so the many words that can
-follow a frequent prefix are not gathered anywhere. A phrase can only be frequent if its parts are,
+A stripe belongs to the word that phrases start with, and counts what follows it in phrases of one length.
+Stripes are made for the documents of a task at a time and merged phrase by phrase, so the many phrases that can
+start with a frequent word are not gathered anywhere. A phrase can only be frequent if its parts are,
 so passes over the texts first count hashes of single words, of pairs and of triples, and the stripes leave out all others.
-The stripe of the empty prefix, which counts all single words, is that first count: its words are known by their 64-bit hashes.
+Single words need no stripes: that first count is theirs, and they are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SIEVE_BITS = 1 << 26
 SHORT_HASH = (1 << 40) - 1
 
 COUNTS = "lang string, hash long, count int"
-STRIPES = "lang string, prefix string, next array<string>, counts array<long>"
+STRIPES = "lang string, first string, rest array<string>, counts array<long>"
 
 
 class Words:
@@ -80,21 +80,28 @@ def hashed_counts(words: Words, length: int, sieves: list[Broadcast]) -> pd.Data
 
 
 def stripes(words: Words, sieves: list[Broadcast]) -> pd.DataFrame:
-    """(prefix, next, counts: the next words and how often each comes) for the prefixes of all phrases of two words and more that may be frequent."""
+    """(first, rest, counts: what follows the first word and how often) of all phrases of two words and more that may be frequent."""
     names = np.array([n.decode("utf-8", "replace") for n in words.names], object)
     out = []
-    number = np.zeros(len(words.ids), np.int64)  # equal for places where the same prefix starts
+    number = np.zeros(len(words.ids), np.int64)  # equal for places where the same phrase of one word less starts
+    known = words.ids != 0  # the places where such a phrase starts
+    first = rest = np.zeros(1, np.int64)  # of those phrases: the number of the first word, and the words after it
     for length in range(1, LONGEST + 1):
         at = words.starts(length, sieves)
-        phrases, first, number[at], counts = np.unique(number[at] * len(names) + words.ids[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
+        # A sieve finds some phrases by chance. Those with a part that was not found before have no number.
+        at = at[known[at] & known[at + (length > 1)]]
+        known = np.zeros(len(words.ids), bool)
+        known[at] = True
+        phrases, number[at], counts = np.unique(number[at] * len(names) + words.ids[at + length - 1], return_inverse=True, return_counts=True)
+        before, last = np.divmod(phrases, len(names))
         if length == 1:
+            first = last
             continue
-        prefix, last = np.divmod(phrases, len(names))
-        bounds = np.append(np.flatnonzero(np.diff(prefix, prepend=-1)), len(phrases)).tolist()
-        for a, b in zip(bounds, bounds[1:], strict=False):
-            start = at[first[a]]
-            out.append((" ".join(names[words.ids[start : start + length - 1]]), names[last[a:b]], counts[a:b]))
-    return pd.DataFrame(out, columns=["prefix", "next", "counts"])
+        first = first[before]
+        rest = names[last] if length == 2 else rest[before] + " " + names[last]
+        bounds = np.append(np.flatnonzero(np.diff(first, prepend=-1)), len(phrases)).tolist()
+        out += [(names[first[a]], rest[a:b], counts[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    return pd.DataFrame(out, columns=["first", "rest", "counts"])
 
 
 def by_language(docs: DataFrame, make: Callable[[Words], pd.DataFrame], schema: str, chars: int) -> DataFrame:
@@ -139,9 +146,9 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 30, cover: int =
             single = counts = saved(counts, "words")
         sieves.append(sieve.build(counts.where(F.col("a") >= least), F.col("hash"), SIEVE_BITS))
 
-    found = by_language(docs, lambda words: stripes(words, sieves), STRIPES, block_chars).select("lang", "prefix", F.inline(F.arrays_zip("next", "counts")))
-    merged = found.groupBy("lang", "prefix", "next").agg(F.sum("counts").alias("a")).where(F.col("a") >= least)
-    merged = saved(merged.select("lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), "a"), "phrases")
+    found = by_language(docs, lambda words: stripes(words, sieves), STRIPES, block_chars).select("lang", "first", F.inline(F.arrays_zip("rest", "counts")))
+    merged = found.groupBy("lang", F.concat_ws(" ", "first", "rest").alias("phrase")).agg(F.sum("counts").alias("a")).where(F.col("a") >= least)
+    merged = saved(merged, "phrases")
 
     words = F.split("phrase", " ")
     cuts = merged.withColumn("words", words).select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))

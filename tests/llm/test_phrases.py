@@ -43,3 +43,17 @@ def test_phrases_equal_brute_force(table):
         got = phrases.collocations(table(docs, "lang string, text string"), top, least, block_chars=chars).collect()
         assert sorted(map(tuple, got)) == brute_force(docs, top, least)
     assert phrases.collocations(table([], "lang string, text string")).count() == 0
+
+
+def test_phrases_found_by_chance_count_for_no_other(table, spark, monkeypatch):
+    """Full bitmaps for pairs and triples let all through, which may cost time but no right counts."""
+    build, built = phrases.sieve.build, []
+
+    def crowded(rows, key, bits):
+        built.append(build(rows, key, bits))
+        return built[-1] if len(built) == 1 else spark.sparkContext.broadcast(b"\xff" * (bits // 8))
+
+    monkeypatch.setattr(phrases.sieve, "build", crowded)
+    docs = [("en", f"the old mill rare{i} mill the old. mill the, old mill") for i in range(40)]
+    got = phrases.collocations(table(docs, "lang string, text string"), 1000, 30).collect()
+    assert sorted(map(tuple, got)) == brute_force(docs, 1000, 30)
