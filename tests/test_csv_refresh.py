@@ -11,6 +11,7 @@ from riskgrain import __main__ as command
 from riskgrain.plans import layers
 from riskgrain.schema import LOAN_SCHEMA
 from riskgrain.sources.csv_files import read_csv_files
+from riskgrain.sources.feed import standardize_types
 
 # Made-up files: other column orders, a byte-order mark, line breaks and quotes in text, missing and unknown columns.
 FIRST = ('﻿loan_id,officer_notes,loan_grade,application_ts,loan_int_rate,person_age,loan_amnt,loan_status,extra\n'
@@ -56,3 +57,11 @@ def test_stages_give_what_the_refresh_gives(spark, folder, tmp_path, capsys):
     with pytest.raises(FileNotFoundError):
         command.main(["refresh", str(tmp_path / "empty"), str(lake)])
     assert sorted(map(repr, layers.read_gold(spark, str(lake / "gold")).collect())) == sorted(map(repr, before))
+
+
+def test_texts_are_trimmed_once(spark):
+    """However often parsing looks at a text, so that reading large files takes no more than that."""
+    df = spark.createDataFrame([(" 30.0 ",), ("\t7",), ("3000000000",), ("1e2",), ("x",), ("",), (None,)], "person_age string")
+    typed = standardize_types(df, LOAN_SCHEMA)
+    assert [r[0] for r in typed.collect()] == [30, 7, None, 100, None, None, None]
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
