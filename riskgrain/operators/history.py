@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,18 +24,21 @@ def sets_rate() -> Column:
     return _sets("new_int_rate", ["RATE", "CORRECTION"])
 
 
-def state_history(loans: DataFrame, updates: DataFrame) -> DataFrame:
+def state_history(loans: DataFrame, updates: DataFrame, stored: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
     """One row per loan and longest period in which its status and rate stayed the same.
 
     ``loans`` has one row per loan; its status and rate hold from the application on.  Changes dated
     before it count from there.  ``valid_to`` is exclusive and NULL while the period is open.  A
     withdrawal ends the history; loans withdrawn by their application have none.  Of several
     changes at one instant only the outcome counts, so no period is empty.
+
+    Steps that later ones read more than once go through ``stored``, which gets a name for each and
+    may write them and read them back, so that they are not worked out again every time.
     """
-    changes = typed_changes(updates)
+    changes = stored(typed_changes(updates), "changes")
     ended = changes.where("kind = 'WITHDRAW'").groupBy("loan_id").agg(F.min("event_ts").alias("ended"))
     base = loans.select("loan_id", "application_ts", "loan_status", "loan_int_rate").join(ended, "loan_id", "left")
-    base = base.where("ended is null or ended > application_ts")
+    base = stored(base.where("ended is null or ended > application_ts"), "loans")
 
     def state(value: str, counts: Column) -> Column:
         return F.when(counts, F.struct("event_ts", "update_id", F.col(value).alias("v")))
@@ -46,11 +51,13 @@ def state_history(loans: DataFrame, updates: DataFrame) -> DataFrame:
     sets = sets.where((sets_status() | sets_rate()) & (F.col("ended").isNull() | (F.col("at") < F.col("ended"))))
     sets = sets.select("loan_id", "at", "ended", state("new_status", sets_status()).alias("status"), state("new_int_rate", sets_rate()).alias("rate"))
     moments = starts.union(sets).groupBy("loan_id", "at").agg(F.max("ended").alias("ended"), F.max("status").alias("status"), F.max("rate").alias("rate"))
+    moments = stored(moments, "moments")
 
     steps = last_before(moments, "loan_id", ["at"], {"old_status": F.col("status"), "old_rate": F.col("rate")})
     steps = steps.withColumns({"status": F.coalesce("status", "old_status"), "rate": F.coalesce("rate", "old_rate")})
     same = F.col("status.v").eqNullSafe(F.col("old_status.v")) & F.col("rate.v").eqNullSafe(F.col("old_rate.v"))
-    periods = numbered(steps.where(F.col("old_status").isNull() | ~same), "loan_id", "at")
+    begun = steps.where(F.col("old_status").isNull() | ~same).select("loan_id", "at", "ended", "status", "rate")
+    periods = numbered(stored(begun, "periods"), "loan_id", "at")
     return periods.select(
         "loan_id", F.col("number").cast(T.IntegerType()).alias("period"), F.col("at").alias("valid_from"),
         F.coalesce("next_at", "ended").alias("valid_to"), F.col("status.v").cast(T.IntegerType()).alias("loan_status"),

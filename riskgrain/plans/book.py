@@ -14,11 +14,20 @@ from riskgrain.sources import tables
 from riskgrain.sources.lake import new_lake, write_layer
 
 
+def _stored_history(spark: SparkSession, name: str, loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """The state history, written with the steps before it to a new lake and read back."""
+    lake = new_lake(spark, name)
+
+    def stored(df: DataFrame, step: str) -> DataFrame:
+        write_layer(df, lake.path(step), by=None)
+        return spark.read.schema(df.schema).parquet(lake.path(step))
+
+    return stored(history.state_history(loans, updates, stored), "loan_history")
+
+
 def loan_state_history(spark: SparkSession, base: str) -> DataFrame:
     """Every loan's status and rate with the period in which they held, stored as a table."""
-    path = new_lake(spark, "loan_state_history").path("loan_history")
-    write_layer(history.state_history(latest_loans(spark, base), tables.status_updates(spark, base)), path, by=None)
-    return spark.read.parquet(path)
+    return _stored_history(spark, "loan_state_history", latest_loans(spark, base), tables.status_updates(spark, base))
 
 
 def default_event_context(spark: SparkSession, base: str) -> DataFrame:
@@ -45,9 +54,7 @@ def model_input_drift(spark: SparkSession, base: str) -> DataFrame:
 def status_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Each grade's mix of loan statuses now and at the next 12 month ends."""
     loans, updates = latest_loans(spark, base), tables.status_updates(spark, base)
-    path = new_lake(spark, "status_forecast").path("loan_history")
-    write_layer(history.state_history(loans, updates), path, by=None)
-    return forecast.status_forecast(loans, spark.read.parquet(path), forecast.last_month(updates))
+    return forecast.status_forecast(loans, _stored_history(spark, "status_forecast", loans, updates), forecast.last_month(updates))
 
 
 def distinct_loans_any_period(spark: SparkSession, base: str) -> DataFrame:

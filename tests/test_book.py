@@ -67,6 +67,15 @@ def test_history_of_small_loans(spark):
     assert book_on == {4: set(), 5: {1, 3, 4}, 7: {1, 3, 4}, 8: {1, 4}}
 
 
+def test_stored_steps_of_the_history_are_not_worked_out_again(spark):
+    loans = spark.createDataFrame([(1, "A", day(5), 0, 1.0), (2, "B", day(5), None, None)], LOANS)
+    changes = spark.createDataFrame([(1, 1, day(7), "STATUS", 1, None), (2, 1, day(8), "RATE", None, 2.0), (3, 2, day(9), "WITHDRAW", None, None)], CHANGES)
+    periods = history.state_history(loans, changes, lambda df, name: spark.createDataFrame(df.collect(), df.schema))
+    assert sorted(map(str, periods.collect())) == sorted(map(str, history.state_history(loans, changes).collect()))
+    plan = periods._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 2  # the last stored step, for its rows and for their days
+
+
 def test_forecast_of_small_loans(spark):
     loans = [(1, "A"), (2, "A"), (3, None), (4, "A")]
     month = [datetime(2024, m, 10, tzinfo=timezone.utc) for m in range(1, 7)]
