@@ -20,16 +20,16 @@ def new_folder(spark, name: str) -> str:
     return f"{work_root(spark)}/riskgrain-corpus/{name}-{uuid.uuid4().hex}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
     This cuts the lineage in a way that outlives executors, and it tells Spark the real size of
     the rows, so that a later join broadcasts them only where they are below the session's
-    broadcast threshold.
+    broadcast threshold. ``options`` are those of Spark's Parquet writer.
     """
     spark = df.sparkSession
     folder = new_folder(spark, name)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

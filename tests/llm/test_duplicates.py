@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from riskgrain.llm import lines, simhash, spans, substrings
 from riskgrain.llm.components import components
@@ -181,6 +182,16 @@ def test_shared_runs_go_from_end_to_end(table):
         assert {r.doc_id: r.text for r in lines.remove_repeated_lines(table(few, SCHEMA), divisor=divisor, least_words=0).collect()} == lines_by_force(few)
 
 
+def test_lines_that_only_share_a_hash_stay(table, monkeypatch):
+    strong = lines.digest
+    # Made-up weak hash: lines with the same first letter can't be told apart at first.
+    monkeypatch.setattr(lines, "digest", lambda text, seed=0: strong(text if seed else F.substring(text, 1, 1)))
+    notice = "a notice that stands in two texts\nbut has the letters of the others"
+    docs = [(1, "all of this stands only here\nbecause nobody else wrote it"), (2, "another text with other words\nbut with the same letters"), (3, notice), (4, "own\n" + notice)]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(table(docs, SCHEMA)).collect()}
+    assert got == dict(docs) | {4: "own"}
+
+
 def test_the_form_of_texts_stays(table):
     # Made-up paragraphs, code and tables that share only blank lines, brackets and table heads.
     prose_text = "First we met.\n\n\nThen we {}.\n\n\nIn the end we left."
