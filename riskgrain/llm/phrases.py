@@ -1,10 +1,9 @@
-"""Phrases whose words stand together more often than apart, found with stripes.
+"""Phrases whose words stand together more often than apart.
 
-A stripe belongs to the word that phrases start with, and counts what follows it in phrases of one length.
-Stripes are made for the documents of a task at a time and merged phrase by phrase, so the many phrases that can
-start with a frequent word are not gathered anywhere. A phrase can only be frequent if its parts are,
-so passes over the texts first count hashes of single words, of pairs and of triples, and the stripes leave out all others.
-Single words need no stripes: that first count is theirs, and they are known by their 64-bit hashes.
+Words, pairs, triples and phrases of four words are each counted in a pass of their own, by 64-bit hashes. A phrase can
+only be frequent if its parts are, so each pass leaves out what the one before found rare. Every block of texts sends
+the hashes it counted, but a phrase's text is needed once: most frequent phrases get theirs from a small share of
+the documents, and all documents are then searched for those that are not in it.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,17 +29,17 @@ TO_WORDS = bytes(range(256)).lower()[:128].translate(bytes.maketrans(b".,;:!?\n\
 #: An odd factor for polynomial hashes modulo 2**64.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SIEVE_BITS = 1 << 26
-#: Pairs and triples are counted by this many bits of their hashes. Those that share them are counted as one, which at worst keeps too many.
-SHORT_HASH = (1 << 40) - 1
+#: The first search for the texts of phrases takes one document in so many.
+SHARE = 16
 
 COUNTS = "lang string, hash long, count int"
-STRIPES = "lang string, first string, rest array<string>, counts array<long>"
+TEXTS = "lang string, hash long, phrase string"
 
 
 class Words:
-    """The words of some texts, numbered as they come; 0 stands at the end of each piece of text."""
+    """The words of some texts of a language, numbered as they come; 0 stands at the end of each piece of text."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: list[str], lang: str):
         numbers: dict[bytes, int] = defaultdict(lambda: len(numbers))
         numbers[END] = 0
         found = [np.zeros(1, np.int32)]
@@ -52,56 +50,43 @@ class Words:
         self.ids = np.concatenate(found)
         self.names = list(numbers)
         self.hashes = np.fromiter((xxhash.xxh64_intdigest(n, 42) for n in self.names), np.uint64, len(self.names))  # as Spark's xxhash64
+        self.lang = np.uint64(xxhash.xxh64_intdigest(lang.encode("utf-8", "replace"), 42))
 
     def runs(self, length: int) -> np.ndarray:
-        """The hash of the ``length`` words from each place on."""
-        out = np.zeros(max(len(self.ids) - length + 1, 0), np.uint64)
+        """The hash of the ``length`` words from each place on. Those of phrases differ between languages."""
+        out = np.full(max(len(self.ids) - length + 1, 0), self.lang if length > 1 else 0, np.uint64)
         for i in range(length):
             out = out * FACTOR + self.hashes[self.ids[i : i + len(out)]]
         return out
 
-    def starts(self, length: int, sieves: list[Broadcast]) -> np.ndarray:
-        """Where ``length`` words of one piece start whose parts are all in the sieves, of single words, pairs and so on."""
-        size = min(length, len(sieves))
-        good = self.ids != 0
+    def starts(self, length: int, size: int, known: bytes) -> np.ndarray:
+        """Where ``length`` words of one piece start whose runs of ``size`` words are all in the sieve ``known``."""
+        n = max(len(self.ids) - length + 1, 0)
+        good = np.logical_and.reduce([self.ids[i : i + n] != 0 for i in range(length)])
         if size:
-            runs = self.runs(size)
-            good = good[: len(runs)] & sieve.holds(sieves[size - 1].value, runs)
-        parts = length - max(size, 1) + 1
-        n = max(len(good) - parts + 1, 0)
-        return np.flatnonzero(np.logical_and.reduce([good[i : i + n] for i in range(parts)] + [self.ids[length - 1 :][:n] != 0]))
+            held = sieve.holds(known, self.runs(size))
+            good = np.logical_and.reduce([good] + [held[i : i + n] for i in range(length - size + 1)])
+        return np.flatnonzero(good)
 
 
-def hashed_counts(words: Words, length: int, sieves: list[Broadcast]) -> pd.DataFrame:
-    """(hash, count) of the runs of ``length`` words that may be frequent."""
-    runs = words.runs(length)[words.starts(length, sieves)]
-    runs, counts = np.unique(runs if length == 1 else runs & np.uint64(SHORT_HASH), return_counts=True)
+def hashed_counts(words: Words, length: int, known: bytes) -> pd.DataFrame:
+    """(hash, count) of the runs of ``length`` words that may be frequent, as the sieve has their parts of one word less."""
+    runs, counts = np.unique(words.runs(length)[words.starts(length, length - 1, known)], return_counts=True)
     return pd.DataFrame({"hash": runs.view(np.int64), "count": counts.astype(np.int32)})
 
 
-def stripes(words: Words, sieves: list[Broadcast]) -> pd.DataFrame:
-    """(first, rest, counts: what follows the first word and how often) of all phrases of two words and more that may be frequent."""
+def texts(words: Words, wanted: bytes) -> pd.DataFrame:
+    """(hash, phrase) of the phrases of two words and more that the sieve has."""
     names = np.array([n.decode("utf-8", "replace") for n in words.names], object)
     out = []
-    number = np.zeros(len(words.ids), np.int64)  # equal for places where the same phrase of one word less starts
-    known = words.ids != 0  # the places where such a phrase starts
-    first = rest = np.zeros(1, np.int64)  # of those phrases: the number of the first word, and the words after it
-    for length in range(1, LONGEST + 1):
-        at = words.starts(length, sieves)
-        # A sieve finds some phrases by chance. Those with a part that was not found before have no number.
-        at = at[known[at] & known[at + (length > 1)]]
-        known = np.zeros(len(words.ids), bool)
-        known[at] = True
-        phrases, number[at], counts = np.unique(number[at] * len(names) + words.ids[at + length - 1], return_inverse=True, return_counts=True)
-        before, last = np.divmod(phrases, len(names))
-        if length == 1:
-            first = last
-            continue
-        first = first[before]
-        rest = names[last] if length == 2 else rest[before] + " " + names[last]
-        bounds = np.append(np.flatnonzero(np.diff(first, prepend=-1)), len(phrases)).tolist()
-        out += [(names[first[a]], rest[a:b], counts[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-    return pd.DataFrame(out, columns=["first", "rest", "counts"])
+    for length in range(2, LONGEST + 1):
+        at = words.starts(length, length, wanted)
+        runs, first = np.unique(words.runs(length)[at], return_index=True)
+        phrase = names[words.ids[at[first]]]
+        for i in range(1, length):
+            phrase = phrase + " " + names[words.ids[at[first] + i]]
+        out.append(pd.DataFrame({"hash": runs.view(np.int64), "phrase": phrase}))
+    return pd.concat(out)
 
 
 def by_language(docs: DataFrame, make: Callable[[Words], pd.DataFrame], schema: str, chars: int) -> DataFrame:
@@ -114,10 +99,10 @@ def by_language(docs: DataFrame, make: Callable[[Words], pd.DataFrame], schema:
                 texts[lang].append(text)
                 size += len(text)
                 if size >= chars:
-                    yield from (make(Words(some)).assign(lang=lang) for lang, some in texts.items())
+                    yield from (make(Words(some, lang)).assign(lang=lang) for lang, some in texts.items())
                     texts.clear()
                     size = 0
-        yield from (make(Words(some)).assign(lang=lang) for lang, some in texts.items())
+        yield from (make(Words(some, lang)).assign(lang=lang) for lang, some in texts.items())
 
     return docs.mapInPandas(work, schema)
 
@@ -137,18 +122,27 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 30, cover: int =
     as often as they stand; other columns play no part.
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), text_or_empty(text_col).alias("text"))
-    sieves: list[Broadcast] = []
-    for length in range(1, LONGEST):
-        counts = by_language(docs, lambda words, length=length, known=tuple(sieves): hashed_counts(words, length, known), COUNTS, block_chars)
+    known = often = None
+    for length in range(1, LONGEST + 1):
+        counts = by_language(docs, lambda words, length=length, known=known: hashed_counts(words, length, known and known.value), COUNTS, block_chars)
         counts = counts.groupBy("lang", "hash") if length == 1 else counts.groupBy("hash")
         counts = counts.agg(F.sum("count").alias("a"))
         if length == 1:
-            single = counts = saved(counts, "words")
-        sieves.append(sieve.build(counts.where(F.col("a") >= least), F.col("hash"), SIEVE_BITS))
-
-    found = by_language(docs, lambda words: stripes(words, sieves), STRIPES, block_chars).select("lang", "first", F.inline(F.arrays_zip("rest", "counts")))
-    merged = found.groupBy("lang", F.concat_ws(" ", "first", "rest").alias("phrase")).agg(F.sum("counts").alias("a")).where(F.col("a") >= least)
-    merged = saved(merged, "phrases")
+            single = saved(counts, "words")
+            counts = single.where(F.col("a") >= least)
+        else:
+            counts = saved(counts.where(F.col("a") >= least), "counts")
+            often = counts if often is None else often.union(counts)
+        if length < LONGEST:
+            known = sieve.build(counts, F.col("hash"), SIEVE_BITS)
+
+    merged, missing = None, often
+    for some in (docs.where(F.pmod(F.xxhash64("text"), F.lit(SHARE)) == 0), docs):
+        wanted = sieve.build(missing, F.col("hash"), SIEVE_BITS)
+        found = by_language(some, lambda words, wanted=wanted: texts(words, wanted.value), TEXTS, block_chars).distinct()
+        found = saved(found.join(missing, "hash"), "phrases")
+        missing = missing.join(found, "hash", "left_anti")
+        merged = found if merged is None else merged.union(found)
 
     words = F.split("phrase", " ")
     cuts = merged.withColumn("words", words).select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
@@ -162,11 +156,11 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 30, cover: int =
     def word(hashed: Column) -> Column:  # no phrase starts with a blank
         return F.concat(F.lit(" "), hashed.cast("string"))
 
-    often = merged.select("lang", "phrase", "a").union(single.where(F.col("a") >= least).select("lang", word(F.col("hash")), "a"))
+    frequent = merged.select("lang", "phrase", "a").union(single.where(F.col("a") >= least).select("lang", word(F.col("hash")), "a"))
     parts = cuts
     for part, count in (("first", "l"), ("rest", "r")):
         key = F.when(F.contains(part, F.lit(" ")), F.col(part)).otherwise(word(F.xxhash64(part)))
-        parts = parts.withColumn(part, key).join(often.select("lang", F.col("phrase").alias(part), F.col("a").alias(count)), ["lang", part])
+        parts = parts.withColumn(part, key).join(frequent.select("lang", F.col("phrase").alias(part), F.col("a").alias(count)), ["lang", part])
     total = single.groupBy("lang").agg(F.sum("a").alias("n"))
     score = F.expr("cast(2000000 as decimal(20, 0)) * a div (l + r)")
     scored = parts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))

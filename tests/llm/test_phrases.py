@@ -57,3 +57,19 @@ def test_phrases_found_by_chance_count_for_no_other(table, spark, monkeypatch):
     docs = [("en", f"the old mill rare{i} mill the old. mill the, old mill") for i in range(40)]
     got = phrases.collocations(table(docs, "lang string, text string"), 1000, 30).collect()
     assert sorted(map(tuple, got)) == brute_force(docs, 1000, 30)
+
+
+def test_few_blocks_send_the_text_of_a_phrase(table, monkeypatch):
+    """Each document is a block of its own here, and all have the same frequent phrases."""
+    by_language, made = phrases.by_language, []
+
+    def kept(*args):
+        made.append(by_language(*args))
+        return made[-1]
+
+    monkeypatch.setattr(phrases, "by_language", kept)
+    docs = [("en", f"the old mill by the river, number{i}") for i in range(320)] + [("en", "rare but frequent")] * 30
+    got = phrases.collocations(table(docs, "lang string, text string"), 1000, 30, block_chars=1).collect()
+    assert sorted(map(tuple, got)) == brute_force(docs, 1000, 30)
+    with_text = [rows for rows in made if {"phrase", "rest"} & set(rows.columns)]
+    assert 0 < sum(rows.count() for rows in with_text) < 320 * 3  # 12 phrases in 320 blocks
